@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 # Characters a form trim removes: ASCII whitespace, the no-break and typographic spaces,
 # line and paragraph separators, the ideographic space and the byte-order mark.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
-)
+WHITESPACE_CHARS = r"\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
+WHITESPACE_CLASS = f"[{WHITESPACE_CHARS}]"
 _TRIM_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
