@@ -308,3 +308,12 @@ FROM p, t
 WHERE list_contains(p.peaks, (((t.tick + {_OFFSET_MS}) // 3600000) % 24)::DOUBLE)
    OR ((t.tick + {_OFFSET_MS}) // 60000) % 60 = 0
 """
+
+DUPLICATE_READING_MEMBERS_SQL = """
+WITH g AS (
+  SELECT *, arg_min(id, (created_at, id)) OVER (PARTITION BY billboard_id, captured_at, congestion_score,
+                                                density_label, note) AS keep_id
+  FROM traffic_snapshots
+)
+SELECT id AS drop_id, keep_id, billboard_id, captured_at FROM g WHERE id <> keep_id
+"""

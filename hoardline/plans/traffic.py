@@ -41,3 +41,7 @@ def sampling_plan(spark: SparkSession, root: str, start: int = REPORT_NOW - DAY_
                   offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
     """Captures due over [start, end); by default the day before ``REPORT_NOW``."""
     return traffic.sampling_plan(load(spark, root, "billboards"), start, end, offset_minutes)
+
+
+def duplicate_reading_members(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.duplicate_reading_members(load(spark, root, "traffic_snapshots"))
