@@ -28,9 +28,16 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMERIC_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+# Bare NaN and Infinity tokens in a member value; they are read as numbers that are not
+# finite (kept as text so that every number rule rejects them), as lenient JSON readers do.
+_NON_NUMERIC_TOKEN = r"([\[:,]\s*)(-?Infinity|NaN)(?=\s*[,\]}])"
+
+
 def parse(body: Column) -> Column:
-    """The body as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; NULL when it is not JSON.  Only text that fails to parse is
+    tried again with its bare NaN and Infinity tokens quoted."""
+    return F.coalesce(F.try_parse_json(body),
+                      F.try_parse_json(F.regexp_replace(body, _NON_NUMERIC_TOKEN, '$1"$2"')))
 
 
 def is_object(v: Column) -> Column:

@@ -38,13 +38,10 @@ def trim(s):
     return s.strip(WS) if isinstance(s, str) else None
 
 
-def _reject_constant(name):
-    raise ValueError(name)
-
-
 def parse(body):
+    """JSON with NaN and Infinity read as numbers; None when the text is not JSON."""
     try:
-        return json.loads(body, parse_constant=_reject_constant)
+        return json.loads(body)
     except (ValueError, TypeError):
         return None
 
@@ -297,3 +294,116 @@ def user_deletions(root):
             counts = (len(owned), sum(1 for f in formats if f["owner_id"] == target), len(fav))
         out.add((r["request_id"], outcome, target) + counts)
     return out
+
+
+TYPES = {"hoarding", "banner", "digital_display"}
+CATEGORIES = {"highway", "arterial", "local"}
+AVAILABILITY = {"available", "pending", "booked"}
+FACINGS = {"N", "NE", "E", "SE", "S", "SW", "W", "NW"}
+IMAGE = re.compile(r"^data:image/(jpeg|png|webp);base64,[A-Za-z0-9+/=]+\Z")
+
+
+def spelled(x):
+    if isinstance(x, str):
+        return x
+    return json.dumps(x, separators=(",", ":"))
+
+
+def falsy(x):
+    return x is MISSING or x is None or x == "" or x is False or (not isinstance(x, bool) and isinstance(x, (int, float)) and x == 0)
+
+
+def listing_reason(body):
+    b = parse(body)
+    if not isinstance(b, dict):
+        return "body"
+    def g(k):
+        return b.get(k, MISSING)
+
+    def outside(k, lo, hi):
+        x = number(g(k))
+        return not finite(x) or (lo is not None and x < lo) or (hi is not None and x > hi)
+
+    if falsy(g("title")) or len(trim(spelled(g("title")))) < 3 or len(spelled(g("title"))) > 120:
+        return "title"
+    if falsy(g("area")) or len(trim(spelled(g("area")))) < 2:
+        return "area"
+    if outside("lat", -90, 90):
+        return "lat"
+    if outside("lng", -180, 180):
+        return "lng"
+    if falsy(g("size")) or len(trim(spelled(g("size")))) < 2:
+        return "size"
+    if text(g("type")) not in TYPES:
+        return "type"
+    if text(g("category")) not in CATEGORIES:
+        return "category"
+    if outside("price", 0, 100_000_000):
+        return "price"
+    if outside("traffic", 0, None):
+        return "traffic"
+    if not blank(g("availability")) and text(g("availability")) not in AVAILABILITY:
+        return "availability"
+    if text(g("availability")) == "booked":
+        s, e = number(g("bookingStart")), number(g("bookingEnd"))
+        if not finite(s) or not finite(e) or e <= s:
+            return "booking"
+    if not blank(g("facing")) and text(g("facing")) not in FACINGS:
+        return "facing"
+    img = g("imageData")
+    if not blank(img) and not (isinstance(img, str) and len(img) <= 1_600_000 and IMAGE.match(img)):
+        return "image"
+    return None
+
+
+def validate_listings(root):
+    return {(r["request_id"], r["action"], listing_reason(r["body"]) is None, listing_reason(r["body"]))
+            for r in requests(root, ["billboard_create", "billboard_update"])}
+
+
+EMAIL = re.compile("^[^@" + re.escape(WS) + "]+@[^@" + re.escape(WS) + "]+\\.[^@" + re.escape(WS) + "]+\\Z")
+
+
+def signup_intake(root):
+    emails = set(table(root, "users")["email"].str.lower())
+    companies = {c["id"]: c["name"] for c in rows(table(root, "companies"))}
+    names = set(companies.values())
+    out = set()
+    for r in requests(root, ["register"]):
+        b = parse(r["body"])
+        raw_email = text(get(b, "email"))
+        email = trim(raw_email).lower() if raw_email is not None else None
+        raw_name = text(get(b, "name"))
+        name = trim(raw_name)[:100] if raw_name is not None else None
+        account = text(get(b, "accountType"))
+        role = account if account in ("provider", "agent") else "user"
+        cid, cname, new = None, None, None
+        outcome = None
+        if email is None or not EMAIL.match(email) or len(email) > 200:
+            outcome = "bad_email"
+        elif not name:
+            outcome = "no_name"
+        elif email in emails:
+            outcome = "email_taken"
+        if role in ("provider", "agent"):
+            given = text(get(b, "companyId"))
+            if given:
+                cid, cname, new = given, companies.get(given), False
+                if outcome is None and given not in companies:
+                    outcome = "no_company"
+            else:
+                raw_new = text(get(b, "newCompanyName"))
+                cname = trim(raw_new)[:150] if raw_new is not None else None
+                new = False
+                if outcome is None and (cname is None or len(cname) < 2):
+                    outcome = "no_company"
+                elif outcome is None and cname in names:
+                    outcome = "company_taken"
+                if outcome is None:
+                    names.add(cname)
+                    new = True
+        if outcome is None:
+            outcome = "ok"
+            emails.add(email)
+        out.add((r["request_id"], outcome, email, name, role, cname, new))
+    return out

@@ -84,3 +84,16 @@ def test_constraint_check_is_clean_after_legacy_upgrade(spark, sf001):
     after = backfill.constraint_check(t).where("rule = 'check' AND col = 'type'").count()
     assert before > 0 and after == 0
     assert spark_rows(backfill.legacy_upgrade(t["billboards"])["result"].where("recoded"))[1] == []
+
+
+def test_validate_listings(spark, root):
+    got = _set(changes.validate_listings(spark, root), ["request_id", "action", "valid", "reason"])
+    want = rules.validate_listings(root)
+    assert got == want
+    assert len({r[3] for r in want}) >= 10
+
+
+def test_signup_intake(spark, root):
+    cols = ["request_id", "outcome", "email", "name", "role", "company_name", "new_company"]
+    got = _set(changes.signup_intake(spark, root), cols)
+    assert got == rules.signup_intake(root)
