@@ -161,4 +161,4 @@ def is_finite(x: Column) -> Column:
 
 def round_half_up(x: Column) -> Column:
     """Rounding with halves going up, as forms round."""
-    return F.floor(x + F.lit(0.5)).cast("bigint")
+    return F.floor(x + F.lit(0.5)).try_cast("bigint")

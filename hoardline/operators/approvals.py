@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hoardline.functions import body as B
 from hoardline.functions.roles import is_manager, is_staff, same_company
 from hoardline.functions.text import cut, form_trim
-from hoardline.operators.listings import listing_problem, with_listing_fields
+from hoardline.operators.listings import drop_listing_fields, listing_problem, with_listing_fields
 from hoardline.operators.requests import actions, audit_events, first_reason
 
 REVIEW_NOTE_MAX = 500
@@ -49,7 +49,7 @@ def approval_replay(api_requests: DataFrame, users: DataFrame, listings: DataFra
         ((action == "billboard_reject") & (F.col("_note").isNull() | (F.col("_note") == "")), "no_note"),
         ((action == "billboard_update") & (~manager | staff), "forbidden"),
         ((action == "billboard_update") & listing_problem(v).isNotNull(), "invalid"))
-    r = r.withColumn("_refusal", refusal)
+    r = drop_listing_fields(r.withColumn("_refusal", refusal)).drop("v").checkpoint()
     cands = r.where(F.col("_refusal").isNull()).select(
         "request_id", "billboard_id", "action", "actor_id", "received_at", "_note", "_stored")
     is_abs = F.col("action").isin("billboard_approve", "billboard_reject")

@@ -133,11 +133,26 @@ def _violation(df: DataFrame, table: str, rule: str, col: str, value: F.Column)
                      _row_id(table).alias("row_id"), value.cast("string").alias("value"))
 
 
+def _row_rules(df: DataFrame, table: str) -> DataFrame:
+    """NOT NULL and allowed-value violations of one table in a single pass over it."""
+    found = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("col"),
+                                                F.lit(None).cast("string").alias("value")))
+             for c in NOT_NULL[table]]
+    found += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(allowed),
+                     F.struct(F.lit("check").alias("rule"), F.lit(c).alias("col"), F.col(c).cast("string").alias("value")))
+              for t, c, allowed in CHECKS if t == table]
+    hits = df.select(_row_id(table).alias("row_id"),
+                     F.filter(F.array(*found), lambda x: x.isNotNull()).alias("_hits")).where(F.size("_hits") > 0)
+    return hits.select(F.lit(table).alias("tbl"), F.explode("_hits").alias("h"), "row_id").select(
+        "tbl", F.col("h.rule").alias("rule"), F.col("h.col").alias("col"), "row_id", F.col("h.value").alias("value"))
+
+
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per broken rule: (tbl, rule, col, row_id, value); nothing for clean tables.
 
-    Extra copies of a key are counted by aggregation and expanded, one row per copy, so a
-    key repeated a million times is never gathered into a window.
+    Not-null and allowed-value rules are checked in one pass per table.  Extra copies of a
+    key are counted by aggregation and expanded, one row per copy, so a key repeated a
+    million times is never gathered into a window; references are anti-joins.
     """
     parts = []
     for table in NOT_NULL:
@@ -146,15 +161,11 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
         dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         extra = dup.select(*key, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
         parts.append(_violation(extra, table, "pk", "|".join(key), _row_id(table)))
-        for c in NOT_NULL[table]:
-            parts.append(_violation(df.where(F.col(c).isNull()), table, "not_null", c, F.col(c)))
+        parts.append(_row_rules(df, table))
     for table, col in UNIQUE:
         df = tables[table]
         shared = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         parts.append(_violation(df.join(shared.select(col), col, "left_semi"), table, "unique", col, F.col(col)))
-    for table, col, allowed in CHECKS:
-        df = tables[table]
-        parts.append(_violation(df.where(F.col(col).isNotNull() & ~F.col(col).isin(allowed)), table, "check", col, F.col(col)))
     for table, col, target in REFERENCES:
         df = tables[table]
         keys = tables[target].select(F.col("id").alias(col)).distinct()

@@ -49,8 +49,14 @@ def _m(key: str) -> B.Member:
 
 
 def with_listing_fields(df: DataFrame, v: str = "v") -> DataFrame:
-    """Project the readings of every listing member of body column ``v``."""
-    return B.with_members(df, v, LISTING_KEYS, _P)
+    """Project the readings of every listing member of body column ``v``, and the
+    data-source objects, so that the rules refer to columns instead of re-reading the body."""
+    ds = B.member(F.col(v), "dataSources")
+    g = F.try_variant_get(ds, "$.google", "variant")
+    m = F.try_variant_get(ds, "$.manual", "variant")
+    nested = df.select("*", ds.alias(f"{_P}_ds"), g.alias(f"{_P}_ds_g"), m.alias(f"{_P}_ds_m"),
+                       F.try_variant_get(m, "$.audience", "variant").alias(f"{_P}_ds_aud"))
+    return B.with_members(nested, v, LISTING_KEYS, _P)
 
 
 def drop_listing_fields(df: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ def _hours(arr: Column) -> Column:
 
 def _share(x: Column, fallback: Column) -> Column:
     """A share clamped to 0-100 on its own, the fallback when it is not a finite number."""
-    return F.when(B.is_finite(x), F.greatest(F.lit(0), F.least(F.lit(100), B.round_half_up(x).cast("int")))).otherwise(fallback)
+    return F.when(B.is_finite(x), F.greatest(F.lit(0), F.least(F.lit(100), B.round_half_up(x).try_cast("int")))).otherwise(fallback)
 
 
 def _opt_text(key: str, n: int) -> Column:
@@ -141,6 +147,19 @@ DATA_SOURCES_TYPE = (
 
 
 def clean_data_sources(v: Column) -> Column:
+    """``clean_data_sources_of`` over a body read directly."""
+    ds = B.member(v, "dataSources")
+    m = F.try_variant_get(ds, "$.manual", "variant")
+    return clean_data_sources_of(ds, F.try_variant_get(ds, "$.google", "variant"), m,
+                                 F.try_variant_get(m, "$.audience", "variant"))
+
+
+def projected_data_sources() -> Column:
+    """``clean_data_sources_of`` over the objects projected by ``with_listing_fields``."""
+    return clean_data_sources_of(F.col(f"{_P}_ds"), F.col(f"{_P}_ds_g"), F.col(f"{_P}_ds_m"), F.col(f"{_P}_ds_aud"))
+
+
+def clean_data_sources_of(ds: Column, g: Column, m: Column, aud: Column) -> Column:
     """The stored nested form of a body's ``dataSources``, NULL members where not enabled.
 
     Map member: road name (200), road category in the enum or NULL, nearby businesses as
@@ -148,10 +167,6 @@ def clean_data_sources(v: Column) -> Column:
     (NULL when negative or not a finite number), peak hours in 0-23, audience shares
     clamped (NULL fallback), age, income and date (20), source (200) and notes (500).
     """
-    ds = B.member(v, "dataSources")
-    g = F.try_variant_get(ds, "$.google", "variant")
-    m = F.try_variant_get(ds, "$.manual", "variant")
-    aud = F.try_variant_get(m, "$.audience", "variant")
     pois = B.number(g, "totalPOIs")
     google = F.when(B.truthy(g, "enabled") & B.is_object(g), F.struct(
         F.lit(True).alias("enabled"),
@@ -218,10 +233,10 @@ def normalized_listing(v: Column) -> dict[str, Column]:
         "building_name": F.when(digital, _opt_text("buildingName", 200)),
         "resolution": F.when(digital, _opt_text("resolution", 50)),
         "ad_duration": F.when(digital, _opt_text("adDuration", 100)),
-        "booking_start": F.when(booked, _m("bookingStart").number().cast("bigint")),
-        "booking_end": F.when(booked, _m("bookingEnd").number().cast("bigint")),
+        "booking_start": F.when(booked, _m("bookingStart").number().try_cast("bigint")),
+        "booking_end": F.when(booked, _m("bookingEnd").number().try_cast("bigint")),
         "facing": F.when(_given("facing"), _m("facing").text()),
-        "data_sources": F.to_json(clean_data_sources(v), {"ignoreNullFields": "false"}),
+        "data_sources": F.to_json(projected_data_sources(), {"ignoreNullFields": "false"}),
     }
 
 
@@ -229,6 +244,14 @@ def _image() -> Column:
     return F.when(_given("imageData"), _m("imageData").text())
 
 
+def _settled(checked: DataFrame, v: Column) -> DataFrame:
+    """Checked requests with their normalized columns; each output of the job keeps only
+    the columns it needs, so Catalyst prunes the rest of the normalization away."""
+    normalized = [c.alias(f"_n_{k}") for k, c in normalized_listing(v).items()]
+    done = checked.select("*", *normalized, _m("imageData").present().alias("_has_image"), _image().alias("_image"))
+    return drop_listing_fields(done).drop("v")
+
+
 def listing_intake(api_requests: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """New draft listings from create requests, with rejects and audit events.
 
@@ -239,9 +262,9 @@ def listing_intake(api_requests: DataFrame, users: DataFrame) -> dict[str, DataF
     v = F.col("v")
     problem = listing_problem(v)
     reason = first_reason((~is_creator(F.col("actor_role")), "forbidden"), (problem.isNotNull(), "invalid"))
-    r = reqs.withColumn("reason", reason).withColumn("problem", problem)
-    ok = r.where(F.col("reason").isNull())
-    cols = normalized_listing(v)
+    r = drop_listing_fields(reqs.withColumn("reason", reason).withColumn("problem", problem)).checkpoint()
+    ok = _settled(with_listing_fields(r.where(F.col("reason").isNull())), v)
+    cols = {k: F.col(f"_n_{k}") for k in normalized_listing(v)}
     new = ok.select(
         derived_id("BB-", F.col("request_id")).alias("id"), F.col("actor_id").alias("owner_id"),
         F.col("actor_company").alias("company_id"), F.lit(None).cast("string").alias("customer_id"),
@@ -249,7 +272,7 @@ def listing_intake(api_requests: DataFrame, users: DataFrame) -> dict[str, DataF
         F.lit("draft").alias("approval_state"), F.lit(None).cast("string").alias("rejection_note"),
         F.lit(None).cast("string").alias("reviewed_by"), F.lit(None).cast("bigint").alias("reviewed_at"),
         F.lit(0).alias("owner_verified"), F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"), _image().alias("image_data"),
+        F.col("received_at").alias("updated_at"), F.col("_image").alias("image_data"),
         F.lit(None).cast("string").alias("ai_insights"), F.lit(None).cast("bigint").alias("ai_insights_updated_at"),
         F.col("request_id"))
     rejects = r.where(F.col("reason").isNotNull()).select("request_id", "actor_id", "reason", "problem")
@@ -283,14 +306,14 @@ def listing_updates(api_requests: DataFrame, users: DataFrame, listings: DataFra
                           (~(is_staff(F.col("actor_role")) | same_company(F.col("actor_company"), F.col("_board_company"))),
                            "forbidden"),
                           (problem.isNotNull(), "invalid"))
-    r = r.withColumn("reason", reason)
+    r = drop_listing_fields(r.withColumn("reason", reason)).checkpoint()
     ok = r.where(F.col("reason").isNull())
-    cols = normalized_listing(v)
-    edits = ok.select("_board", "request_id", "received_at", *[c.alias(k) for k, c in cols.items()],
-                      _m("imageData").present().alias("_has_image"), _image().alias("_image"))
-    last = edits.groupBy("_board").agg(F.max_by(F.struct(*[c for c in edits.columns if c != "_board"]),
-                                                  "request_id").alias("e"),
-                                       F.count(F.lit(1)).alias("edits"))
+    counts = ok.groupBy("_board").agg(F.max("request_id").alias("request_id"), F.count(F.lit(1)).alias("edits"))
+    winners = _settled(with_listing_fields(ok.join(counts.select("request_id"), "request_id", "left_semi")), v)
+    cols = {k: F.col(f"_n_{k}") for k in normalized_listing(v)}
+    e = winners.select("_board", F.struct("request_id", "received_at", *[c.alias(k) for k, c in cols.items()],
+                                          "_has_image", "_image").alias("e"))
+    last = e.join(counts.select("_board", "edits"), "_board")
     j = listings.join(last.withColumnRenamed("_board", "id"), "id", "left")
     changed = F.col("e").isNotNull()
     out_cols = []
