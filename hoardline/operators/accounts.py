@@ -17,9 +17,11 @@ from hoardline.functions import body as B
 from hoardline.functions.claims import settle_claims
 from hoardline.functions.roles import COMPANY_ROLES, ROLES, is_staff
 from hoardline.functions.text import WHITESPACE_CHARS, cut, form_trim
-from hoardline.operators.requests import actions, audit_events, derived_id, first_reason
+from hoardline.operators.requests import actions, audit_events, derived_id, first_reason, sql_requests, sql_text, sql_truthy
 
 # One or more characters that are neither whitespace nor '@', then '@', the same, '.', the same.
+# The form-trim whitespace class, spelled for DuckDB's regular expressions.
+_SQL_WS = "[" + WHITESPACE_CHARS.replace("\\x0B", "\\v") + "]"
 EMAIL_SHAPE = f"^[^@{WHITESPACE_CHARS}]+@[^@{WHITESPACE_CHARS}]+\\.[^@{WHITESPACE_CHARS}]+\\z"
 EMAIL_MAX = 200
 NAME_MAX = 100
@@ -272,3 +274,36 @@ def _fold_user_deletions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
                     supers -= 1
                 verdicts.append("ok")
         yield pd.DataFrame({"request_id": pdf["request_id"], "_verdict": verdicts})
+
+
+OWNER_VERIFICATIONS_SQL = f"""
+WITH {sql_requests(["owner_verify"])},
+q AS (SELECT request_id, actor_id, {sql_text("userId")} AS target, {sql_truthy("verified")} AS v FROM r)
+SELECT q.target AS user_id, arg_max(CASE WHEN q.v THEN 1 ELSE 0 END, q.request_id)::INTEGER AS verified,
+       count(*)::BIGINT AS requests
+FROM q JOIN users a ON a.id = q.actor_id
+WHERE a.role IN ('admin', 'superuser') AND q.target IN (SELECT id FROM users)
+GROUP BY q.target
+"""
+
+COMPANY_CREATIONS_SQL = f"""
+WITH {sql_requests(["company_create"])},
+q AS (
+  SELECT r.request_id, u.role,
+         substring(regexp_replace({sql_text("name")}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), 1, 150) AS name,
+         CASE WHEN {sql_text("type")} = 'agency' THEN 'agency' ELSE 'provider' END AS kind
+  FROM r LEFT JOIN users u ON u.id = r.actor_id
+), s AS (
+  SELECT *, CASE WHEN role IS NULL OR role NOT IN ('admin', 'superuser') THEN 'forbidden'
+                 WHEN name IS NULL OR length(name) < 2 THEN 'invalid'
+                 WHEN name IN (SELECT name FROM companies) THEN 'taken' END AS static
+  FROM q
+)
+SELECT request_id,
+       coalesce(static, CASE WHEN request_id = min(request_id) FILTER (WHERE static IS NULL)
+                                               OVER (PARTITION BY name) THEN 'ok' ELSE 'taken' END) AS outcome,
+       name,
+       CASE WHEN static IS NULL AND request_id = min(request_id) FILTER (WHERE static IS NULL)
+                                               OVER (PARTITION BY name) THEN kind END AS type
+FROM s
+"""

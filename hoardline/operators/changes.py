@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hoardline.functions import body as B
 from hoardline.functions.roles import LISTING_TYPES, is_creator, is_manager, is_staff, same_company
 from hoardline.functions.text import cut, form_trim
-from hoardline.operators.requests import actions, audit_events, derived_id, first_reason
+from hoardline.operators.requests import actions, audit_events, derived_id, first_reason, sql_requests, sql_text
 
 NOTES_MAX = 500
 ADVERTISER_NAME_MAX = 150
@@ -269,3 +269,68 @@ def format_changes(api_requests: DataFrame, users: DataFrame, formats: DataFrame
                                       .otherwise(F.col("format_id"))}).select(*listings.columns)
     return out
 
+
+
+FAVORITE_TOGGLES_SQL = f"""
+WITH {sql_requests(["favorite_toggle"])},
+q AS (SELECT request_id, received_at, actor_id, {sql_text("billboardId")} AS b FROM r),
+acc AS (
+  SELECT actor_id AS user_id, b AS billboard_id, count(*) AS n, arg_max(received_at, request_id) AS last_at
+  FROM q WHERE actor_id IN (SELECT id FROM users) AND b <> '' AND b IN (SELECT id FROM billboards)
+  GROUP BY actor_id, b
+), st AS (SELECT user_id, billboard_id, min(created_at) AS stored FROM favorites GROUP BY user_id, billboard_id)
+SELECT coalesce(st.user_id, acc.user_id) AS user_id, coalesce(st.billboard_id, acc.billboard_id) AS billboard_id,
+       CASE WHEN coalesce(acc.n, 0) > 0 THEN acc.last_at ELSE st.stored END AS created_at
+FROM st FULL JOIN acc ON st.user_id = acc.user_id AND st.billboard_id = acc.billboard_id
+WHERE ((CASE WHEN st.stored IS NOT NULL THEN 1 ELSE 0 END) + coalesce(acc.n, 0)) % 2 = 1
+"""
+
+CUSTOMER_ASSIGNMENTS_SQL = f"""
+WITH {sql_requests(["billboard_assign_customer"])},
+q AS (
+  SELECT r.request_id, r.received_at, u.role, u.company_id AS actor_company, b.id AS billboard_id,
+         b.company_id AS board_company,
+         json_type(r.j, '$.customerId') IS NULL OR json_type(r.j, '$.customerId') = 'NULL'
+           OR {sql_text("customerId", "r.j")} = '' AS clear,
+         {sql_text("customerId", "r.j")} AS cid
+  FROM r LEFT JOIN users u ON u.id = r.actor_id LEFT JOIN billboards b ON b.id = {sql_text("id", "r.j")}
+), ok AS (
+  SELECT q.*, CASE WHEN clear THEN NULL ELSE cid END AS customer_id FROM q
+  WHERE role IN ('provider', 'agent', 'admin', 'superuser') AND billboard_id IS NOT NULL
+    AND (role IN ('admin', 'superuser') OR (actor_company IS NOT NULL AND actor_company = board_company))
+    AND (clear OR EXISTS (SELECT 1 FROM advertisers a WHERE a.id = q.cid AND a.company_id = q.board_company))
+)
+SELECT billboard_id, arg_max(customer_id, request_id) AS customer_id, arg_max(received_at, request_id) AS updated_at,
+       count(*)::BIGINT AS accepted
+FROM ok GROUP BY billboard_id
+"""
+
+ADVERTISER_DELETIONS_SQL = f"""
+WITH {sql_requests(["customer_delete"])},
+ok AS (
+  SELECT a.id AS advertiser_id, min(r.request_id) AS request_id
+  FROM r JOIN users u ON u.id = r.actor_id JOIN advertisers a ON a.id = {sql_text("id", "r.j")}
+  WHERE u.role IN ('provider', 'agent', 'admin', 'superuser')
+    AND (u.role IN ('admin', 'superuser') OR (u.company_id IS NOT NULL AND u.company_id = a.company_id))
+  GROUP BY a.id
+)
+SELECT advertiser_id, request_id,
+       (SELECT count(*) FROM billboards b WHERE b.customer_id = ok.advertiser_id)::BIGINT AS boards_cleared
+FROM ok
+"""
+
+LISTING_DELETIONS_SQL = f"""
+WITH {sql_requests(["billboard_delete"])},
+ok AS (
+  SELECT b.id AS billboard_id, min(r.request_id) AS request_id
+  FROM r JOIN users u ON u.id = r.actor_id JOIN billboards b ON b.id = {sql_text("id", "r.j")}
+  WHERE u.role IN ('provider', 'agent', 'admin', 'superuser')
+    AND (u.role IN ('admin', 'superuser') OR (u.company_id IS NOT NULL AND u.company_id = b.company_id))
+  GROUP BY b.id
+)
+SELECT billboard_id, request_id,
+       (SELECT count(*) FROM traffic_snapshots s WHERE s.billboard_id = ok.billboard_id)::BIGINT AS snapshots_removed,
+       (SELECT count(*) FROM pending_snapshots p WHERE p.billboard_id = ok.billboard_id)::BIGINT AS pending_removed,
+       (SELECT count(*) FROM favorites f WHERE f.billboard_id = ok.billboard_id)::BIGINT AS favorites_removed
+FROM ok
+"""

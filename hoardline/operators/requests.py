@@ -130,3 +130,23 @@ def request_authorization(api_requests: DataFrame, users: DataFrame, tables: dic
         (F.col("action").isin(TENANT_ACTIONS) & ~tenant_ok, "tenant"))
     return r.select("request_id", "received_at", "actor_id", "action", "target_id", reason.isNull().alias("allowed"),
                     reason.alias("reason"))
+
+
+# Reference SQL (DuckDB) pieces for the change feeds: the request log once per request id
+# with its body as JSON, and readers of string and truthy members.
+def sql_requests(names: list[str]) -> str:
+    actions_list = ", ".join(f"'{n}'" for n in names)
+    return (f"r AS (SELECT DISTINCT ON (request_id) request_id, received_at, actor_id, action, "
+            f"CASE WHEN json_valid(body) THEN body::JSON END AS j FROM api_requests WHERE action IN ({actions_list}))")
+
+
+def sql_text(key: str, j: str = "j") -> str:
+    return f"(CASE WHEN json_type({j}, '$.{key}') = 'VARCHAR' THEN {j} ->> '$.{key}' END)"
+
+
+def sql_truthy(key: str, j: str = "j") -> str:
+    t = f"json_type({j}, '$.{key}')"
+    return (f"(CASE WHEN {t} = 'BOOLEAN' THEN ({j} ->> '$.{key}') = 'true' "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN ({j} ->> '$.{key}')::DOUBLE <> 0 "
+            f"WHEN {t} = 'VARCHAR' THEN ({j} ->> '$.{key}') <> '' "
+            f"WHEN {t} IN ('ARRAY', 'OBJECT') THEN true ELSE false END)")
