@@ -300,7 +300,7 @@ q AS (
     AND (role IN ('admin', 'superuser') OR (actor_company IS NOT NULL AND actor_company = board_company))
     AND (clear OR EXISTS (SELECT 1 FROM advertisers a WHERE a.id = q.cid AND a.company_id = q.board_company))
 )
-SELECT billboard_id, arg_max(customer_id, request_id) AS customer_id, arg_max(received_at, request_id) AS updated_at,
+SELECT billboard_id, arg_max_null(customer_id, request_id) AS customer_id, arg_max(received_at, request_id) AS updated_at,
        count(*)::BIGINT AS accepted
 FROM ok GROUP BY billboard_id
 """

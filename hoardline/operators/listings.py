@@ -333,3 +333,87 @@ def listing_updates(api_requests: DataFrame, users: DataFrame, listings: DataFra
                                                            "reason")
     return {"result": result, "billboards": updated, "rejects": rejects,
             "audit": audit_events(ok, F.lit("billboard_update"), F.col("_board"))}
+
+
+def _validate_sql() -> str:
+    """Reference SQL (DuckDB) for ``validate_listings``, one CASE over JSON readers."""
+    from hoardline.functions.text import WHITESPACE_CHARS
+
+    ws = "[" + WHITESPACE_CHARS.replace("\\x0B", "\\v") + "]"
+
+    def t(k):
+        return f"json_type(j, '$.{k}')"
+
+    def s(k):
+        return f"(j ->> '$.{k}')"
+
+    def trimmed(x):
+        return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+
+    def spelled(k):
+        return f"(CASE WHEN {t(k)} = 'VARCHAR' THEN {s(k)} ELSE (j -> '$.{k}')::VARCHAR END)"
+
+    def num(k):
+        tr = trimmed(s(k))
+        return (f"(CASE WHEN {t(k)} IS NULL THEN 'NaN'::DOUBLE WHEN {t(k)} = 'NULL' THEN 0.0 "
+                f"WHEN {t(k)} = 'BOOLEAN' THEN CASE WHEN {s(k)} = 'true' THEN 1.0 ELSE 0.0 END "
+                f"WHEN {t(k)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j -> '$.{k}')::DOUBLE "
+                f"WHEN {t(k)} = 'VARCHAR' THEN CASE WHEN {tr} = '' THEN 0.0 "
+                f"WHEN regexp_full_match({tr}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({tr} AS DOUBLE) ELSE 'NaN'::DOUBLE END ELSE 'NaN'::DOUBLE END)")
+
+    def falsy(k):
+        return (f"({t(k)} IS NULL OR {t(k)} = 'NULL' OR ({t(k)} = 'VARCHAR' AND {s(k)} = '') "
+                f"OR ({t(k)} = 'BOOLEAN' AND {s(k)} = 'false') "
+                f"OR ({t(k)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND (j -> '$.{k}')::DOUBLE = 0))")
+
+    def blank(k):
+        return f"({t(k)} IS NULL OR {t(k)} = 'NULL' OR ({t(k)} = 'VARCHAR' AND {s(k)} = ''))"
+
+    def text(k):
+        return f"(CASE WHEN {t(k)} = 'VARCHAR' THEN {s(k)} END)"
+
+    def outside(k, lo, hi):
+        x = num(k)
+        cond = f"NOT isfinite({x})"
+        if lo is not None:
+            cond += f" OR {x} < {lo}"
+        if hi is not None:
+            cond += f" OR {x} > {hi}"
+        return f"({cond})"
+
+    def inset(k, values):
+        vals = ", ".join(f"'{v}'" for v in values)
+        return f"coalesce({text(k)} IN ({vals}), false)"
+
+    booked = f"coalesce({text('availability')} = 'booked', false)"
+    bs, be = num("bookingStart"), num("bookingEnd")
+    img = text("imageData")
+    rules = [
+        (f"NOT coalesce(json_type(j) = 'OBJECT', false)", "body"),
+        (f"{falsy('title')} OR length({trimmed(spelled('title'))}) < {TITLE_MIN} OR length({spelled('title')}) > {TITLE_MAX}", "title"),
+        (f"{falsy('area')} OR length({trimmed(spelled('area'))}) < {AREA_MIN}", "area"),
+        (outside("lat", -90, 90), "lat"),
+        (outside("lng", -180, 180), "lng"),
+        (f"{falsy('size')} OR length({trimmed(spelled('size'))}) < {SIZE_MIN}", "size"),
+        (f"NOT {inset('type', LISTING_TYPES)}", "type"),
+        (f"NOT {inset('category', CATEGORIES)}", "category"),
+        (outside("price", 0, PRICE_MAX), "price"),
+        (outside("traffic", 0, None), "traffic"),
+        (f"NOT {blank('availability')} AND NOT {inset('availability', AVAILABILITY)}", "availability"),
+        (f"{booked} AND (NOT isfinite({bs}) OR NOT isfinite({be}) OR {be} <= {bs})", "booking"),
+        (f"NOT {blank('facing')} AND NOT {inset('facing', FACINGS)}", "facing"),
+        (f"NOT {blank('imageData')} AND NOT coalesce(length({img}) <= {IMAGE_MAX_CHARS} AND "
+         f"regexp_full_match({img}, 'data:image/(jpeg|png|webp);base64,[A-Za-z0-9+/=]+'), false)", "image"),
+    ]
+    chain = " ".join(f"WHEN {cond} THEN '{reason}'" for cond, reason in rules)
+    return f"""
+WITH r AS (
+  SELECT DISTINCT ON (request_id) request_id, action, CASE WHEN json_valid(body) THEN body::JSON END AS j
+  FROM api_requests WHERE action IN ('billboard_create', 'billboard_update')
+), c AS (SELECT request_id, action, CASE WHEN j IS NULL THEN 'body' {chain} END AS reason FROM r)
+SELECT request_id, action, reason IS NULL AS valid, reason FROM c
+"""
+
+
+VALIDATE_LISTINGS_SQL = _validate_sql()
