@@ -150,3 +150,26 @@ def sql_truthy(key: str, j: str = "j") -> str:
             f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN ({j} ->> '$.{key}')::DOUBLE <> 0 "
             f"WHEN {t} = 'VARCHAR' THEN ({j} ->> '$.{key}') <> '' "
             f"WHEN {t} IN ('ARRAY', 'OBJECT') THEN true ELSE false END)")
+
+
+AUDIT_DETAIL_MAX = 300
+
+
+def append_audit(audit_log: DataFrame, events: DataFrame) -> DataFrame:
+    """The audit log with ``events`` appended and numbered after its highest id.
+
+    An empty user becomes NULL and the detail defaults to '' and is cut to 300.  New ids
+    follow the events' time, then action, user and detail; they come from a
+    range-partitioned numbering, so no single task sees every new event.
+    """
+    from hoardline.functions.ordering import global_position
+
+    start = audit_log.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    clean = events.select(
+        F.when(F.col("user_id") != "", F.col("user_id")).alias("user_id"), "action",
+        F.substring(F.coalesce(F.col("detail"), F.lit("")), 1, AUDIT_DETAIL_MAX).alias("detail"), "created_at")
+    order = [F.col("created_at").asc(), F.col("action").asc(), F.col("user_id").asc_nulls_first(),
+             F.col("detail").asc()]
+    numbered = global_position(clean, order, "_n").select(
+        (start + F.col("_n")).cast("bigint").alias("id"), "user_id", "action", "detail", "created_at")
+    return audit_log.unionByName(numbered)
