@@ -407,3 +407,138 @@ def signup_intake(root):
             emails.add(email)
         out.add((r["request_id"], outcome, email, name, role, cname, new))
     return out
+
+
+def base36_id(prefix, n):
+    digits = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    s = ""
+    while True:
+        n, d = divmod(n, 36)
+        s = digits[d] + s
+        if n == 0:
+            break
+    return prefix + s.rjust(10, "0")
+
+
+def advertiser_changes(root):
+    users = users_by_id(root)
+    advs = {a["id"]: a for a in rows(table(root, "advertisers"))}
+    out = set()
+    for r in requests(root, ["customer_create", "customer_update"]):
+        actor = users.get(r["actor_id"])
+        b = parse(r["body"])
+        create = r["action"] == "customer_create"
+        target = None if create else text(get(b, "id"))
+        adv = advs.get(target) if target is not None else None
+        role = actor["role"] if actor else None
+        company = (actor["company_id"] if actor else None) if create else (adv["company_id"] if adv else None)
+        aid = base36_id("CUST-", r["request_id"]) if create else target
+        fields = (None, None, None)
+        if role not in MANAGER:
+            outcome = "forbidden"
+        elif create and actor["company_id"] is None:
+            outcome = "forbidden"
+        elif not create and adv is None:
+            outcome = "not_found"
+        elif not create and not (role in STAFF or (actor["company_id"] is not None and actor["company_id"] == adv["company_id"])):
+            outcome = "forbidden"
+        else:
+            raw = text(get(b, "name"))
+            name = trim(raw) if raw is not None else None
+            budget = get(b, "budget")
+            given = not blank(budget)
+            x = number(budget)
+            numeric = isinstance(budget, str) or (isinstance(budget, (int, float)) and not isinstance(budget, bool))
+            good = numeric and finite(x) and x >= 0
+            if not isinstance(b, dict) or raw is None or len(name) < 2 or len(raw) > 150 or (given and not good):
+                outcome = "invalid"
+            else:
+                outcome = "ok"
+                notes = trim(text(get(b, "notes")))
+                notes = notes[:500] if notes else None
+                fields = (name, math.floor(x + 0.5) if given else None, notes or None)
+        out.add((r["request_id"], outcome, aid, company) + fields)
+    return out
+
+
+def format_changes(root):
+    users = users_by_id(root)
+    formats = {f["id"]: f for f in rows(table(root, "billboard_formats"))}
+    deleted = set()
+    out = set()
+    for r in requests(root, ["format_create", "format_delete"]):
+        actor = users.get(r["actor_id"])
+        b = parse(r["body"])
+        if r["action"] == "format_delete":
+            target = text(get(b, "id"))
+            f = formats.get(target)
+            if f is not None and target not in deleted and f["owner_id"] == r["actor_id"]:
+                deleted.add(target)
+                out.add((r["request_id"], "ok", target, None, None, None, None, None))
+            else:
+                out.add((r["request_id"], "ignored", target, None, None, None, None, None))
+            continue
+        kind = text(get(b, "type"))
+
+        def t(k):
+            return trim(text(get(b, k)))
+
+        if actor is None or actor["role"] not in CREATOR:
+            out.add((r["request_id"], "forbidden", None, None, None, None, None, None))
+        elif kind not in TYPES or (kind == "digital_display" and not (t("buildingName") and len(t("buildingName")) >= 2
+                                                                     and t("resolution") and len(t("resolution")) >= 2)) \
+                or (kind != "digital_display" and not (t("size") and len(t("size")) >= 2)):
+            out.add((r["request_id"], "invalid", None, None, None, None, None, None))
+        elif kind == "digital_display":
+            dur = t("adDuration")
+            out.add((r["request_id"], "ok", base36_id("FMT-", r["request_id"]), kind, None, t("buildingName")[:200],
+                     t("resolution")[:50], dur[:100] if dur else None))
+        else:
+            out.add((r["request_id"], "ok", base36_id("FMT-", r["request_id"]), kind, t("size")[:60], None, None, None))
+    return out
+
+
+def company_backfill(root):
+    users = {u["id"]: dict(u) for u in rows(table(root, "users"))}
+    boards = {b["id"]: dict(b) for b in rows(table(root, "billboards"))}
+    by_name = {c["name"]: c["id"] for c in rows(table(root, "companies"))}
+    stored_user = {k: u["company_id"] for k, u in users.items()}
+    stored_board = {k: b["company_id"] for k, b in boards.items()}
+
+    def fallback(u):
+        n = (u["name"] or "").strip(" ")
+        return (n if n else u["email"]) + " — Co."
+
+    for u in users.values():
+        if u["role"] == "provider" and (u["company_name"] is None or u["company_name"].strip(" ") == ""):
+            u["company_name"] = fallback(u)
+
+    def inherit():
+        for b in boards.values():
+            if b["company_id"] is None and b["owner_id"] in users:
+                b["company_id"] = users[b["owner_id"]]["company_id"]
+
+    inherit()
+    orphans = {b["owner_id"] for b in boards.values() if b["company_id"] is None}
+    for k, u in users.items():
+        if u["company_id"] is None and k in orphans:
+            u["company_name"] = fallback(u)
+    created = set()
+    for u in users.values():
+        if u["company_id"] is None and u["company_name"] is not None and u["company_name"].strip(" ") != "":
+            if u["company_name"] not in by_name:
+                by_name[u["company_name"]] = ("new", u["company_name"])
+                created.add(u["company_name"])
+            u["company_id"] = by_name[u["company_name"]]
+    inherit()
+    names = {v: k for k, v in by_name.items()}
+    out = set()
+    for k, u in users.items():
+        if stored_user[k] is None and u["company_id"] is not None:
+            name = names[u["company_id"]]
+            out.add(("user", k, name, name in created))
+    for k, b in boards.items():
+        if stored_board[k] is None and b["company_id"] is not None:
+            name = names[b["company_id"]]
+            out.add(("billboard", k, name, name in created))
+    return out

@@ -97,3 +97,24 @@ def test_signup_intake(spark, root):
     cols = ["request_id", "outcome", "email", "name", "role", "company_name", "new_company"]
     got = _set(changes.signup_intake(spark, root), cols)
     assert got == rules.signup_intake(root)
+
+
+def test_advertiser_changes(spark, root):
+    cols = ["request_id", "outcome", "advertiser_id", "company_id", "name", "budget", "notes"]
+    got = _set(changes.advertiser_changes(spark, root), cols)
+    want = rules.advertiser_changes(root)
+    assert got == want
+    assert {w[1] for w in want} >= {"ok", "forbidden", "invalid"}
+
+
+def test_format_changes(spark, root):
+    cols = ["request_id", "outcome", "format_id", "type", "size", "building_name", "resolution", "ad_duration"]
+    assert _set(changes.format_changes(spark, root), cols) == rules.format_changes(root)
+
+
+def test_company_backfill(spark, root):
+    got = changes.company_backfill(spark, root)
+    assert _set(got, ["entity", "id", "company_name", "created"]) == rules.company_backfill(root)
+    assert got.where("company_id IS NULL").count() == 0
+    made = got.where("created").select("company_name", "company_id").distinct()
+    assert made.count() == made.select("company_name").distinct().count()
