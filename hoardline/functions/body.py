@@ -50,23 +50,27 @@ def member(v: Column, key: str) -> Column:
 
 
 class Member:
-    """Readings of one JSON member, from the member itself or from projected columns."""
+    """Readings of one JSON member, from the member itself or from projected columns.
 
-    def __init__(self, kind: Column, as_string: Column, as_double: Column, as_bool: Column):
+    Two readings suffice: the member's JSON type and its text (strings as they are, other
+    values in their JSON spelling).  Numbers and booleans are read from that text, and only
+    in the branch where the type says they are numbers or booleans.
+    """
+
+    def __init__(self, kind: Column, as_string: Column):
         self.kind = kind
         self._s = as_string
-        self._d = as_double
-        self._b = as_bool
+        self._d = as_string.try_cast("double")
+        self._b = as_string == "true"
 
     @classmethod
     def of(cls, v: Column, key: str) -> "Member":
         m = member(v, key)
-        return cls(F.schema_of_variant(m), F.try_variant_get(m, "$", "string"),
-                   F.try_variant_get(m, "$", "double"), F.try_variant_get(m, "$", "boolean"))
+        return cls(F.schema_of_variant(m), F.try_variant_get(m, "$", "string"))
 
     @classmethod
     def projected(cls, prefix: str) -> "Member":
-        return cls(F.col(f"{prefix}_k"), F.col(f"{prefix}_s"), F.col(f"{prefix}_d"), F.col(f"{prefix}_b"))
+        return cls(F.col(f"{prefix}_k"), F.col(f"{prefix}_s"))
 
     def present(self) -> Column:
         return self.kind.isNotNull()
@@ -121,9 +125,7 @@ def with_members(df: DataFrame, v: str, keys: list[str], prefix: str = "_f") ->
     for key in keys:
         m = member(F.col(v), key)
         p = f"{prefix}_{key}"
-        cols += [F.schema_of_variant(m).alias(f"{p}_k"), F.try_variant_get(m, "$", "string").alias(f"{p}_s"),
-                 F.try_variant_get(m, "$", "double").alias(f"{p}_d"),
-                 F.try_variant_get(m, "$", "boolean").alias(f"{p}_b")]
+        cols += [F.schema_of_variant(m).alias(f"{p}_k"), F.try_variant_get(m, "$", "string").alias(f"{p}_s")]
     return df.select("*", *cols)
 
 
