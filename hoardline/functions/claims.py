@@ -24,9 +24,24 @@ def settle_claims(candidates: DataFrame, order: str, keys: list[str]) -> DataFra
     ``order`` must be unique; NULL keys claim nothing.
     """
     base = candidates.select(order, *keys)
-    undecided = base
-    decided = base.limit(0).withColumn("accepted", F.lit(True)).withColumn("lost_on", F.lit(None).cast("string"))
-    while True:
+    # Candidates that share no key with any other candidate win outright; only the
+    # contested ones, usually a handful, go through the rounds.
+    contested = None
+    for k in keys:
+        shared = (base.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("_c"))
+                  .where(F.col("_c") > 1).select(k, F.lit(True).alias(f"_shared_{k}")))
+        flagged = base.join(shared, k, "left")
+        contested = flagged if contested is None else contested.join(
+            flagged.select(order, f"_shared_{k}"), order)
+    is_contested = F.lit(False)
+    for k in keys:
+        is_contested = is_contested | F.coalesce(F.col(f"_shared_{k}"), F.lit(False))
+    marked = contested.withColumn("_contested", is_contested).select(order, *keys, "_contested").checkpoint()
+    undecided = marked.where(F.col("_contested")).select(order, *keys)
+    free = (marked.where(~F.col("_contested")).select(order, *keys)
+            .withColumn("accepted", F.lit(True)).withColumn("lost_on", F.lit(None).cast("string")))
+    decided = free.limit(0)
+    while not undecided.isEmpty():
         live = undecided.select(order, *keys).unionByName(
             decided.where(F.col("accepted")).select(order, *keys))
         acc = decided.where(F.col("accepted")).select(order, *keys)
@@ -50,9 +65,8 @@ def settle_claims(candidates: DataFrame, order: str, keys: list[str]) -> DataFra
                            F.when(F.col("_status").startswith("lost:"), F.substring("_status", 6, 1000)).alias("lost_on")))
         decided = decided.unionByName(settled).checkpoint()
         undecided = probe.where(F.col("_status") == "wait").select(order, *keys)
-        if undecided.isEmpty():
-            break
-    return candidates.join(decided.select(order, "accepted", "lost_on"), order, "left")
+    verdicts = free.unionByName(decided).select(order, "accepted", "lost_on")
+    return candidates.join(verdicts, order, "left")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -198,3 +198,13 @@ def test_duplicate_readings_keep_the_earliest_scored(spark):
     assert [(r.keep_id, r.copies, list(r.drop_ids)) for r in out] == [("TS-2", 3, ["TS-1", "TS-3"])]
     long = {(r.drop_id, r.keep_id) for r in traffic.duplicate_reading_members(snaps).collect()}
     assert long == {("TS-1", "TS-2"), ("TS-3", "TS-2")}
+
+
+def test_first_claims_follow_request_order_through_chains(spark):
+    from hoardline.functions.claims import settle_claims
+
+    rows = [(1, "e1", "n1"), (2, "e1", "n2"), (3, "e3", "n2"), (4, "e4", "n1"), (5, "e5", None), (6, "e6", "n6")]
+    df = spark.createDataFrame(rows, "request_id long, email string, name string")
+    out = {r.request_id: (r.accepted, r.lost_on) for r in settle_claims(df, "request_id", ["email", "name"]).collect()}
+    assert out == {1: (True, None), 2: (False, "email"), 3: (True, None), 4: (False, "name"),
+                   5: (True, None), 6: (True, None)}
