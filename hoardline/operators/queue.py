@@ -25,6 +25,8 @@ CONSENT_HOST_PREFIX = "consent."
 BLOCK_PHRASES = ["detected unusual traffic", "before you continue"]
 
 _PREFIX = r"^data:image/(\w+);base64,"
+# Rows per Arrow batch sent to a scorer: each row carries a decoded image.
+SCORING_BATCH_ROWS = 256
 JPEG_PREFIX = "data:image/jpeg;base64,"
 
 Scorer = Callable[[bytes], "tuple[int, str, str] | None"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoardline.defaults import REPORT_NOW
 from hoardline.operators import insights, queue
-from hoardline.session import ensure_checkpoint_dir
+from hoardline.session import arrow_batch_rows, ensure_checkpoint_dir
 from hoardline.sources import load
 
 
@@ -31,7 +31,8 @@ def scored_queue(spark: SparkSession, root: str, scorer: queue.Scorer = queue.sa
     """The queue and the checkpointed scorer results of its live rows."""
     ensure_checkpoint_dir(spark)
     pending = load(spark, root, "pending_snapshots")
-    scores = queue.score_queue(queue.live_queue(pending, now), scorer).checkpoint()
+    with arrow_batch_rows(spark, queue.SCORING_BATCH_ROWS):
+        scores = queue.score_queue(queue.live_queue(pending, now), scorer).checkpoint()
     return pending, scores
 
 

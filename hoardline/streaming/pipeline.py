@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoardline.defaults import QUEUE_RETENTION_MS
 from hoardline.operators import queue
+from hoardline.session import arrow_batch_rows
 from hoardline.sources.tables import SCHEMAS
 from hoardline.streaming.common import file_stream, is_directory, run_available
 
@@ -62,7 +63,8 @@ def drain_batch(spark: SparkSession, sink: str, scorer: queue.Scorer, now: int,
     the run's audit row."""
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        scores = queue.score_queue(queue.live_queue(rows, now, retention_ms), scorer).checkpoint()
+        with arrow_batch_rows(spark, queue.SCORING_BATCH_ROWS):
+            scores = queue.score_queue(queue.live_queue(rows, now, retention_ms), scorer).checkpoint()
         outcomes = queue.queue_drain(rows, scores, now, retention_ms).persist()
         outcomes.write.mode("overwrite").parquet(f"{sink}/outcomes/batch_id={batch_id}")
         queue.drain_readings(outcomes).write.mode("overwrite").parquet(f"{sink}/readings/batch_id={batch_id}")
