@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from hoardline.functions import body as B
 from hoardline.functions.roles import LISTING_TYPES, is_creator, is_manager, is_staff, same_company
 from hoardline.functions.text import cut, form_trim
-from hoardline.operators.requests import actions, audit_events, derived_id, first_reason, sql_requests, sql_text
+from hoardline.operators.requests import (
+    actions,
+    audit_events,
+    derived_id,
+    first_reason,
+    sql_blank,
+    sql_number,
+    sql_requests,
+    sql_text,
+    sql_trimmed,
+)
 
 NOTES_MAX = 500
 ADVERTISER_NAME_MAX = 150
@@ -334,3 +344,88 @@ SELECT billboard_id, request_id,
        (SELECT count(*) FROM favorites f WHERE f.billboard_id = ok.billboard_id)::BIGINT AS favorites_removed
 FROM ok
 """
+
+
+def _advertiser_changes_sql() -> str:
+    name = sql_text("name", "r.j")
+    bt = "json_type(r.j, '$.budget')"
+    budget = sql_number("budget", "r.j")
+    notes = f"substring({sql_trimmed(sql_text('notes', 'r.j'))}, 1, {NOTES_MAX})"
+    return f"""
+WITH {sql_requests(["customer_create", "customer_update"])},
+q AS (
+  SELECT r.request_id, r.action = 'customer_create' AS is_create, u.role, u.company_id AS actor_company,
+         {sql_text("id", "r.j")} AS target, a.id AS adv_id, a.company_id AS adv_company,
+         coalesce(json_type(r.j) = 'OBJECT', false) AS is_object, {name} AS raw_name,
+         {sql_trimmed(name)} AS name, NOT {sql_blank("budget", "r.j")} AS given,
+         coalesce(({bt} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')) AND isfinite({budget}) AND {budget} >= 0,
+                  false) AS budget_ok,
+         {budget} AS budget, {notes} AS notes
+  FROM r LEFT JOIN users u ON u.id = r.actor_id
+         LEFT JOIN advertisers a ON r.action = 'customer_update' AND a.id = {sql_text("id", "r.j")}
+), o AS (
+  SELECT *, CASE
+      WHEN role IS NULL OR role NOT IN ('provider', 'agent', 'admin', 'superuser') THEN 'forbidden'
+      WHEN is_create AND actor_company IS NULL THEN 'forbidden'
+      WHEN NOT is_create AND adv_id IS NULL THEN 'not_found'
+      WHEN NOT is_create AND NOT (role IN ('admin', 'superuser')
+                                  OR (actor_company IS NOT NULL AND actor_company = adv_company)) THEN 'forbidden'
+      WHEN NOT is_object OR raw_name IS NULL OR length(name) < 2 OR length(raw_name) > {ADVERTISER_NAME_MAX}
+           OR (given AND NOT budget_ok) THEN 'invalid'
+      ELSE 'ok' END AS outcome
+  FROM q
+)
+SELECT request_id, outcome,
+       CASE WHEN is_create THEN 'CUST-' || lpad(upper(to_base(request_id, 36)), 10, '0') ELSE target END AS advertiser_id,
+       CASE WHEN is_create THEN actor_company ELSE adv_company END AS company_id,
+       CASE WHEN outcome = 'ok' THEN name END AS name,
+       CASE WHEN outcome = 'ok' AND given THEN floor(budget + 0.5)::BIGINT END AS budget,
+       CASE WHEN outcome = 'ok' THEN nullif(notes, '') END AS notes
+FROM o
+"""
+
+
+ADVERTISER_CHANGES_SQL = _advertiser_changes_sql()
+
+
+def _format_changes_sql() -> str:
+    def trimmed(k):
+        return sql_trimmed(sql_text(k, "r.j"))
+
+    return f"""
+WITH {sql_requests(["format_create", "format_delete"])},
+q AS (
+  SELECT r.request_id, r.action, r.actor_id, u.role, {sql_text("type", "r.j")} AS kind,
+         {trimmed("size")} AS size, {trimmed("buildingName")} AS building, {trimmed("resolution")} AS resolution,
+         {trimmed("adDuration")} AS duration, {sql_text("id", "r.j")} AS target,
+         coalesce(f.owner_id = r.actor_id, false) AS owns
+  FROM r LEFT JOIN users u ON u.id = r.actor_id
+         LEFT JOIN billboard_formats f ON r.action = 'format_delete' AND f.id = {sql_text("id", "r.j")}
+), d AS (
+  SELECT *, CASE WHEN action = 'format_delete' THEN
+                   CASE WHEN owns AND request_id = min(request_id) FILTER (WHERE owns) OVER (PARTITION BY target)
+                        THEN 'ok' ELSE 'ignored' END
+                 WHEN role IS NULL OR role NOT IN ('provider', 'admin', 'superuser') THEN 'forbidden'
+                 WHEN kind IS NULL OR kind NOT IN ('hoarding', 'banner', 'digital_display') THEN 'invalid'
+                 WHEN kind = 'digital_display' AND NOT coalesce(length(building) >= 2 AND length(resolution) >= 2, false)
+                   THEN 'invalid'
+                 WHEN kind <> 'digital_display' AND NOT coalesce(length(size) >= 2, false) THEN 'invalid'
+                 ELSE 'ok' END AS outcome
+  FROM q
+)
+SELECT request_id, outcome,
+       CASE WHEN action = 'format_delete' THEN target
+            WHEN outcome = 'ok' THEN 'FMT-' || lpad(upper(to_base(request_id, 36)), 10, '0') END AS format_id,
+       CASE WHEN action = 'format_create' AND outcome = 'ok' THEN kind END AS type,
+       CASE WHEN action = 'format_create' AND outcome = 'ok' AND kind <> 'digital_display' THEN substring(size, 1, 60) END AS size,
+       CASE WHEN action = 'format_create' AND outcome = 'ok' AND kind = 'digital_display'
+            THEN substring(building, 1, 200) END AS building_name,
+       CASE WHEN action = 'format_create' AND outcome = 'ok' AND kind = 'digital_display'
+            THEN substring(resolution, 1, 50) END AS resolution,
+       CASE WHEN action = 'format_create' AND outcome = 'ok' AND kind = 'digital_display'
+            THEN nullif(substring(duration, 1, 100), '') END AS ad_duration
+FROM d
+"""
+
+
+FORMAT_CHANGES_SQL = _format_changes_sql()

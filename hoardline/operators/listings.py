@@ -24,7 +24,18 @@ from hoardline.functions.roles import (
     same_company,
 )
 from hoardline.functions.text import cut, form_trim
-from hoardline.operators.requests import actions, audit_events, derived_id, first_reason
+from hoardline.operators.requests import (
+    actions,
+    audit_events,
+    derived_id,
+    first_reason,
+    sql_blank,
+    sql_falsy,
+    sql_number,
+    sql_spelled,
+    sql_text,
+    sql_trimmed,
+)
 
 TITLE_MIN, TITLE_MAX, AREA_MIN, SIZE_MIN = 3, 120, 2, 2
 PRICE_MAX = 100_000_000
@@ -337,41 +348,7 @@ def listing_updates(api_requests: DataFrame, users: DataFrame, listings: DataFra
 
 def _validate_sql() -> str:
     """Reference SQL (DuckDB) for ``validate_listings``, one CASE over JSON readers."""
-    from hoardline.functions.text import WHITESPACE_CHARS
-
-    ws = "[" + WHITESPACE_CHARS.replace("\\x0B", "\\v") + "]"
-
-    def t(k):
-        return f"json_type(j, '$.{k}')"
-
-    def s(k):
-        return f"(j ->> '$.{k}')"
-
-    def trimmed(x):
-        return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
-
-    def spelled(k):
-        return f"(CASE WHEN {t(k)} = 'VARCHAR' THEN {s(k)} ELSE (j -> '$.{k}')::VARCHAR END)"
-
-    def num(k):
-        tr = trimmed(s(k))
-        return (f"(CASE WHEN {t(k)} IS NULL THEN 'NaN'::DOUBLE WHEN {t(k)} = 'NULL' THEN 0.0 "
-                f"WHEN {t(k)} = 'BOOLEAN' THEN CASE WHEN {s(k)} = 'true' THEN 1.0 ELSE 0.0 END "
-                f"WHEN {t(k)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j -> '$.{k}')::DOUBLE "
-                f"WHEN {t(k)} = 'VARCHAR' THEN CASE WHEN {tr} = '' THEN 0.0 "
-                f"WHEN regexp_full_match({tr}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-                f"THEN TRY_CAST({tr} AS DOUBLE) ELSE 'NaN'::DOUBLE END ELSE 'NaN'::DOUBLE END)")
-
-    def falsy(k):
-        return (f"({t(k)} IS NULL OR {t(k)} = 'NULL' OR ({t(k)} = 'VARCHAR' AND {s(k)} = '') "
-                f"OR ({t(k)} = 'BOOLEAN' AND {s(k)} = 'false') "
-                f"OR ({t(k)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND (j -> '$.{k}')::DOUBLE = 0))")
-
-    def blank(k):
-        return f"({t(k)} IS NULL OR {t(k)} = 'NULL' OR ({t(k)} = 'VARCHAR' AND {s(k)} = ''))"
-
-    def text(k):
-        return f"(CASE WHEN {t(k)} = 'VARCHAR' THEN {s(k)} END)"
+    blank, falsy, num, spelled, text, trimmed = sql_blank, sql_falsy, sql_number, sql_spelled, sql_text, sql_trimmed
 
     def outside(k, lo, hi):
         x = num(k)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hoardline.functions import body as B
 from hoardline.functions.roles import MANAGER_ROLES, STAFF_ROLES
+from hoardline.functions.text import WHITESPACE_CHARS
 
 
 def actions(api_requests: DataFrame, users: DataFrame, names: list[str]) -> DataFrame:
@@ -144,6 +145,40 @@ def sql_text(key: str, j: str = "j") -> str:
     return f"(CASE WHEN json_type({j}, '$.{key}') = 'VARCHAR' THEN {j} ->> '$.{key}' END)"
 
 
+SQL_WHITESPACE = "[" + WHITESPACE_CHARS.replace("\\x0B", "\\v") + "]"
+_SQL_NUMERIC = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def sql_trimmed(x: str) -> str:
+    return f"regexp_replace({x}, '^{SQL_WHITESPACE}+|{SQL_WHITESPACE}+$', '', 'g')"
+
+
+def sql_spelled(key: str, j: str = "j") -> str:
+    return f"(CASE WHEN json_type({j}, '$.{key}') = 'VARCHAR' THEN {j} ->> '$.{key}' ELSE ({j} -> '$.{key}')::VARCHAR END)"
+
+
+def sql_number(key: str, j: str = "j") -> str:
+    t, s = f"json_type({j}, '$.{key}')", f"({j} ->> '$.{key}')"
+    tr = sql_trimmed(s)
+    return (f"(CASE WHEN {t} IS NULL THEN 'NaN'::DOUBLE WHEN {t} = 'NULL' THEN 0.0 "
+            f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 1.0 ELSE 0.0 END "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN ({j} -> '$.{key}')::DOUBLE "
+            f"WHEN {t} = 'VARCHAR' THEN CASE WHEN {tr} = '' THEN 0.0 "
+            f"WHEN regexp_full_match({tr}, '{_SQL_NUMERIC}') THEN TRY_CAST({tr} AS DOUBLE) ELSE 'NaN'::DOUBLE END "
+            f"ELSE 'NaN'::DOUBLE END)")
+
+
+def sql_blank(key: str, j: str = "j") -> str:
+    t = f"json_type({j}, '$.{key}')"
+    return f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'VARCHAR' AND ({j} ->> '$.{key}') = ''))"
+
+
+def sql_falsy(key: str, j: str = "j") -> str:
+    t, s = f"json_type({j}, '$.{key}')", f"({j} ->> '$.{key}')"
+    return (f"({sql_blank(key, j)} OR ({t} = 'BOOLEAN' AND {s} = 'false') "
+            f"OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND ({j} -> '$.{key}')::DOUBLE = 0))")
+
+
 def sql_truthy(key: str, j: str = "j") -> str:
     t = f"json_type({j}, '$.{key}')"
     return (f"(CASE WHEN {t} = 'BOOLEAN' THEN ({j} ->> '$.{key}') = 'true' "
