@@ -208,3 +208,45 @@ def _constraint_sql() -> str:
 
 
 CONSTRAINT_CHECK_SQL = _constraint_sql()
+
+COMPANY_BACKFILL_SQL = f"""
+WITH u1 AS (
+  SELECT id, role, email, company_id, company_name,
+         coalesce(nullif(trim(name), ''), email) || '{FALLBACK_SUFFIX}' AS fallback
+  FROM users
+), u2 AS (
+  SELECT id, role, email, company_id, fallback,
+         CASE WHEN role = 'provider' AND (company_name IS NULL OR trim(company_name) = '') THEN fallback
+              ELSE company_name END AS company_name
+  FROM u1
+), b2 AS (
+  SELECT b.id, b.owner_id, b.company_id AS stored, coalesce(b.company_id, o.company_id) AS company_id
+  FROM billboards b LEFT JOIN u2 o ON o.id = b.owner_id
+), u3 AS (
+  SELECT id, company_id,
+         CASE WHEN company_id IS NULL AND id IN (SELECT owner_id FROM b2 WHERE company_id IS NULL) THEN fallback
+              ELSE company_name END AS company_name
+  FROM u2
+), resolved AS (
+  SELECT w.company_name, coalesce(c.id, 'CO-' || upper(substring(sha256('backfill:' || w.company_name), 1, 10))) AS cid,
+         c.id IS NULL AS created
+  FROM (SELECT DISTINCT company_name FROM u3
+        WHERE company_id IS NULL AND company_name IS NOT NULL AND trim(company_name) <> '') w
+  LEFT JOIN companies c ON c.name = w.company_name
+), u4 AS (
+  SELECT u3.id, u3.company_id AS stored, CASE WHEN u3.company_id IS NULL THEN r.cid ELSE u3.company_id END AS company_id
+  FROM u3 LEFT JOIN resolved r ON r.company_name = u3.company_name
+), b5 AS (
+  SELECT b2.id, b2.stored, coalesce(b2.company_id, u4.company_id) AS company_id
+  FROM b2 LEFT JOIN u4 ON u4.id = b2.owner_id
+), changed AS (
+  SELECT 'user' AS entity, id, company_id FROM u4 WHERE stored IS NULL AND company_id IS NOT NULL
+  UNION ALL
+  SELECT 'billboard', id, company_id FROM b5 WHERE stored IS NULL AND company_id IS NOT NULL
+), names AS (
+  SELECT id, name FROM companies UNION ALL SELECT cid, company_name FROM resolved WHERE created
+)
+SELECT ch.entity, ch.id, ch.company_id, n.name AS company_name,
+       ch.company_id IN (SELECT cid FROM resolved WHERE created) AS created
+FROM changed ch LEFT JOIN names n ON n.id = ch.company_id
+"""
