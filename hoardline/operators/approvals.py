@@ -103,3 +103,64 @@ def approval_replay(api_requests: DataFrame, users: DataFrame, listings: DataFra
     events = acc.where(F.col("action") != "billboard_update")
     return {"result": result, "billboards": new_listings, "refused": refused,
             "audit": audit_events(events, F.col("action"), F.col("billboard_id"))}
+
+
+def _approval_replay_sql() -> str:
+    """Reference SQL (DuckDB): a recursive walk through each board's requests, one at a time."""
+    from hoardline.operators.listings import VALIDATE_LISTINGS_SQL
+    from hoardline.operators.requests import SQL_WHITESPACE, sql_requests, sql_text
+
+    note = f"substring(regexp_replace({sql_text('note', 'r.j')}, '^{SQL_WHITESPACE}+|{SQL_WHITESPACE}+$', '', 'g'), 1, {REVIEW_NOTE_MAX})"
+    return f"""
+WITH RECURSIVE val AS (SELECT * FROM ({VALIDATE_LISTINGS_SQL})),
+{sql_requests(APPROVAL_ACTIONS)},
+c AS (
+  SELECT r.request_id, r.received_at, r.action, r.actor_id, b.id AS board, {note} AS note,
+         coalesce(u.role IN ('admin', 'superuser'), false) AS staff,
+         coalesce(u.role IN ('provider', 'agent', 'admin', 'superuser'), false)
+           AND (coalesce(u.role IN ('admin', 'superuser'), false)
+                OR (u.company_id IS NOT NULL AND u.company_id = b.company_id)) AS manager,
+         coalesce(val.valid, false) AS valid,
+         row_number() OVER (PARTITION BY b.id ORDER BY r.request_id) AS rn
+  FROM r JOIN billboards b ON b.id = {sql_text("id", "r.j")}
+         LEFT JOIN users u ON u.id = r.actor_id LEFT JOIN val ON val.request_id = r.request_id
+), s AS (
+  SELECT id AS board, 0::BIGINT AS rn, approval_state, rejection_note, reviewed_by, reviewed_at, updated_at,
+         false AS touched
+  FROM billboards WHERE id IN (SELECT board FROM c)
+  UNION ALL
+  SELECT s.board, c.rn,
+    CASE WHEN c.action = 'billboard_submit' AND c.manager AND s.approval_state IN ('draft', 'rejected') THEN 'pending'
+         WHEN c.action = 'billboard_approve' AND c.staff THEN 'approved'
+         WHEN c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '' THEN 'rejected'
+         WHEN c.action = 'billboard_update' AND c.manager AND NOT c.staff AND c.valid
+              AND s.approval_state = 'approved' THEN 'pending'
+         ELSE s.approval_state END,
+    CASE WHEN c.action = 'billboard_submit' AND c.manager AND s.approval_state IN ('draft', 'rejected') THEN NULL
+         WHEN c.action = 'billboard_approve' AND c.staff THEN NULL
+         WHEN c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '' THEN c.note
+         ELSE s.rejection_note END,
+    CASE WHEN (c.action = 'billboard_approve' AND c.staff)
+              OR (c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '') THEN c.actor_id
+         ELSE s.reviewed_by END,
+    CASE WHEN (c.action = 'billboard_approve' AND c.staff)
+              OR (c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '') THEN c.received_at
+         ELSE s.reviewed_at END,
+    CASE WHEN (c.action = 'billboard_submit' AND c.manager AND s.approval_state IN ('draft', 'rejected'))
+              OR (c.action = 'billboard_approve' AND c.staff)
+              OR (c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '')
+              OR (c.action = 'billboard_update' AND c.manager AND NOT c.staff AND c.valid) THEN c.received_at
+         ELSE s.updated_at END,
+    s.touched OR (c.action = 'billboard_submit' AND c.manager AND s.approval_state IN ('draft', 'rejected'))
+              OR (c.action = 'billboard_approve' AND c.staff)
+              OR (c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '')
+              OR (c.action = 'billboard_update' AND c.manager AND NOT c.staff AND c.valid)
+  FROM s JOIN c ON c.board = s.board AND c.rn = s.rn + 1
+)
+SELECT board AS billboard_id, approval_state, rejection_note, reviewed_by, reviewed_at, updated_at
+FROM s
+WHERE touched AND rn = (SELECT max(rn) FROM c WHERE c.board = s.board)
+"""
+
+
+APPROVAL_REPLAY_SQL = _approval_replay_sql()
