@@ -307,3 +307,67 @@ SELECT request_id,
                                                OVER (PARTITION BY name) THEN kind END AS type
 FROM s
 """
+
+
+# Reference SQL (DuckDB) for the serial guards: a recursive walk through the requests in
+# order, carrying the superuser count and the accounts changed so far in a map.
+ROLE_CHANGES_SQL = f"""
+WITH RECURSIVE {sql_requests(["role_change"])},
+q AS (
+  SELECT r.request_id, u.role AS actor_role, {sql_text("userId", "r.j")} AS target, {sql_text("role", "r.j")} AS role,
+         t.role AS stored_role, t.id IS NOT NULL AS found, row_number() OVER (ORDER BY r.request_id) AS rn
+  FROM r LEFT JOIN users u ON u.id = r.actor_id LEFT JOIN users t ON t.id = {sql_text("userId", "r.j")}
+), s AS (
+  SELECT 0::BIGINT AS rn, NULL::BIGINT AS request_id, NULL::VARCHAR AS outcome, NULL::VARCHAR AS target,
+         NULL::VARCHAR AS role, (SELECT count(*) FROM users WHERE role = 'superuser') AS supers,
+         MAP([]::VARCHAR[], []::VARCHAR[]) AS roles
+  UNION ALL
+  SELECT q.rn, q.request_id, v.outcome, q.target, q.role,
+         CASE WHEN v.outcome = 'ok' THEN s.supers + (q.role = 'superuser')::INT - (v.cur = 'superuser')::INT
+              ELSE s.supers END,
+         CASE WHEN v.outcome = 'ok' THEN map_concat(s.roles, MAP([q.target], [q.role])) ELSE s.roles END
+  FROM s JOIN q ON q.rn = s.rn + 1,
+       LATERAL (SELECT coalesce(s.roles[q.target], q.stored_role) AS cur,
+                       CASE WHEN q.actor_role IS DISTINCT FROM 'superuser' THEN 'forbidden'
+                            WHEN q.role IS NULL OR q.role NOT IN ('user', 'provider', 'agent', 'admin', 'superuser')
+                              THEN 'bad_role'
+                            WHEN NOT q.found THEN 'not_found'
+                            WHEN coalesce(s.roles[q.target], q.stored_role) = 'superuser' AND q.role <> 'superuser'
+                                 AND s.supers <= 1 THEN 'last_superuser'
+                            ELSE 'ok' END AS outcome) v
+)
+SELECT request_id, outcome, target AS target_id, role FROM s WHERE rn > 0
+"""
+
+USER_DELETIONS_SQL = f"""
+WITH RECURSIVE {sql_requests(["user_delete"])},
+q AS (
+  SELECT r.request_id, r.actor_id, u.role AS actor_role, {sql_text("userId", "r.j")} AS target,
+         t.role AS target_role, t.id IS NOT NULL AS found, row_number() OVER (ORDER BY r.request_id) AS rn
+  FROM r LEFT JOIN users u ON u.id = r.actor_id LEFT JOIN users t ON t.id = {sql_text("userId", "r.j")}
+), s AS (
+  SELECT 0::BIGINT AS rn, NULL::BIGINT AS request_id, NULL::VARCHAR AS outcome, NULL::VARCHAR AS target,
+         (SELECT count(*) FROM users WHERE role = 'superuser') AS supers,
+         MAP([]::VARCHAR[], []::BOOLEAN[]) AS gone
+  UNION ALL
+  SELECT q.rn, q.request_id, v.outcome, q.target,
+         CASE WHEN v.outcome = 'ok' AND q.target_role = 'superuser' THEN s.supers - 1 ELSE s.supers END,
+         CASE WHEN v.outcome = 'ok' THEN map_concat(s.gone, MAP([q.target], [true])) ELSE s.gone END
+  FROM s JOIN q ON q.rn = s.rn + 1,
+       LATERAL (SELECT CASE WHEN q.actor_role IS DISTINCT FROM 'superuser' THEN 'forbidden'
+                            WHEN q.target = q.actor_id THEN 'self'
+                            WHEN NOT q.found OR coalesce(s.gone[q.target], false) THEN 'not_found'
+                            WHEN q.target_role = 'superuser' AND s.supers <= 1 THEN 'last_superuser'
+                            ELSE 'ok' END AS outcome) v
+), done AS (SELECT request_id, outcome, target FROM s WHERE rn > 0)
+SELECT d.request_id, d.outcome, d.target AS target_id,
+       CASE WHEN d.outcome = 'ok' THEN (SELECT count(*) FROM billboards b WHERE b.owner_id = d.target) ELSE 0 END::BIGINT
+         AS listings_removed,
+       CASE WHEN d.outcome = 'ok' THEN (SELECT count(*) FROM billboard_formats f WHERE f.owner_id = d.target) ELSE 0 END::BIGINT
+         AS formats_removed,
+       CASE WHEN d.outcome = 'ok' THEN (SELECT count(*) FROM (SELECT DISTINCT user_id, billboard_id FROM favorites f
+                                         WHERE f.user_id = d.target OR f.billboard_id IN
+                                           (SELECT id FROM billboards b WHERE b.owner_id = d.target))) ELSE 0 END::BIGINT
+         AS favorites_removed
+FROM done d
+"""
