@@ -371,3 +371,51 @@ SELECT d.request_id, d.outcome, d.target AS target_id,
          AS favorites_removed
 FROM done d
 """
+
+SIGNUP_INTAKE_SQL = f"""
+WITH RECURSIVE {sql_requests(["register"])},
+q AS (
+  SELECT r.request_id,
+         lower(regexp_replace({sql_text("email", "r.j")}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')) AS email,
+         substring(regexp_replace({sql_text("name", "r.j")}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), 1, 100) AS name,
+         CASE WHEN {sql_text("accountType", "r.j")} IN ('provider', 'agent') THEN {sql_text("accountType", "r.j")}
+              ELSE 'user' END AS role,
+         {sql_text("companyId", "r.j")} AS cid,
+         substring(regexp_replace({sql_text("newCompanyName", "r.j")}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), 1, 150)
+           AS new_name,
+         row_number() OVER (ORDER BY r.request_id) AS rn
+  FROM r
+), p AS (
+  SELECT q.*, c.name AS cid_name, c.id IS NOT NULL AS cid_ok,
+         role IN ('provider', 'agent') AND coalesce(cid, '') <> '' AS uses_id,
+         role IN ('provider', 'agent') AND coalesce(cid, '') = '' AS creates,
+         NOT coalesce(regexp_full_match(email, '[^@{_SQL_WS[1:-1]}]+@[^@{_SQL_WS[1:-1]}]+\\.[^@{_SQL_WS[1:-1]}]+'), false)
+           OR length(email) > 200 AS bad_email,
+         email IN (SELECT lower(email) FROM users) AS email_in_users,
+         new_name IN (SELECT name FROM companies) AS name_in_companies
+  FROM q LEFT JOIN companies c ON c.id = q.cid
+), s AS (
+  SELECT 0::BIGINT AS rn, NULL::BIGINT AS request_id, NULL::VARCHAR AS outcome,
+         MAP([]::VARCHAR[], []::BOOLEAN[]) AS emails, MAP([]::VARCHAR[], []::BOOLEAN[]) AS names
+  UNION ALL
+  SELECT p.rn, p.request_id, v.outcome,
+         CASE WHEN v.outcome = 'ok' THEN map_concat(s.emails, MAP([p.email], [true])) ELSE s.emails END,
+         CASE WHEN v.outcome = 'ok' AND p.creates THEN map_concat(s.names, MAP([p.new_name], [true])) ELSE s.names END
+  FROM s JOIN p ON p.rn = s.rn + 1,
+       LATERAL (SELECT CASE WHEN p.email IS NULL OR p.bad_email THEN 'bad_email'
+                            WHEN p.name IS NULL OR p.name = '' THEN 'no_name'
+                            WHEN p.email_in_users OR coalesce(s.emails[p.email], false) THEN 'email_taken'
+                            WHEN p.uses_id AND NOT p.cid_ok THEN 'no_company'
+                            WHEN p.creates AND (p.new_name IS NULL OR length(p.new_name) < 2) THEN 'no_company'
+                            WHEN p.creates AND (p.name_in_companies OR coalesce(s.names[p.new_name], false))
+                              THEN 'company_taken'
+                            ELSE 'ok' END AS outcome) v
+)
+SELECT p.request_id, s.outcome, p.email, p.name, p.role,
+       CASE WHEN p.uses_id THEN p.cid
+            WHEN p.creates AND s.outcome = 'ok' THEN 'CO-' || lpad(upper(to_base(p.request_id, 36)), 10, '0') END
+         AS company_id,
+       CASE WHEN p.uses_id THEN p.cid_name WHEN p.creates THEN p.new_name END AS company_name,
+       CASE WHEN p.role IN ('provider', 'agent') THEN p.creates AND s.outcome = 'ok' END AS new_company
+FROM p JOIN s ON s.rn = p.rn
+"""
