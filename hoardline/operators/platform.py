@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoardline.defaults import TOP_AREAS
+from hoardline.functions.frames import single_row
 from hoardline.functions.ordering import ranked_top
 
 
@@ -60,7 +61,7 @@ def company_totals(companies: DataFrame, users: DataFrame, listings: DataFrame)
                       _cnt(F.col("type") == "agency").alias("agencies"))
     u = users.agg(F.count("company_id").alias("users_with_company"))
     b = listings.agg(F.count("company_id").alias("listings_with_company"))
-    return c.crossJoin(u).crossJoin(b)
+    return single_row(c, u, b)
 
 
 def control_counts(pending: DataFrame, users: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def control_counts(pending: DataFrame, users: DataFrame) -> DataFrame:
     q = pending.agg(F.count(F.lit(1)).alias("queue_depth"))
     u = users.agg(_cnt(F.col("role") == "superuser").alias("superusers"),
                   (F.count(F.lit(1)) == 0).alias("no_users"))
-    return q.crossJoin(u)
+    return single_row(q, u)
 
 
 def _as_map(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -95,8 +96,7 @@ def platform_overview(users: DataFrame, companies: DataFrame, listings: DataFram
                    F.array()).alias("top_areas"))
     totals = company_totals(companies, users, listings)
     revenue = platform_revenue(listings)
-    return (roles.crossJoin(totals).crossJoin(states).crossJoin(avail).crossJoin(revenue)
-            .crossJoin(dens).crossJoin(top)
+    return (single_row(roles, totals, states, avail, revenue, dens, top)
             .select("users_by_role", "providers", "agencies", "users_with_company", "listings_with_company",
                     "by_state", "approved_by_availability", "booked_revenue", "potential_revenue",
                     "density", "top_areas"))

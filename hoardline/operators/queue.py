@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoardline.defaults import QUEUE_RETENTION_MS, REPORT_NOW
+from hoardline.functions.frames import single_row
 from hoardline.operators.access import BASE64_PATTERN
 from hoardline.operators.traffic import HEAVY_FROM, SEVERE_FROM
 
@@ -230,7 +231,7 @@ def drain_summary(outcomes: DataFrame, pending: DataFrame) -> DataFrame:
                            "id", "left_semi")
               .select("billboard_id").distinct()
               .agg(F.sort_array(F.collect_list("billboard_id")).alias("boards")))
-    return counts.crossJoin(boards)
+    return single_row(counts, boards)
 
 
 def drain_audit_event(summary: DataFrame, now: int = REPORT_NOW, actor: str | None = None) -> DataFrame:
