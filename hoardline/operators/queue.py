@@ -31,7 +31,6 @@ SCORING_BATCH_ROWS = 256
 JPEG_PREFIX = "data:image/jpeg;base64,"
 
 Scorer = Callable[[bytes], "tuple[int, str, str] | None"]
-Writer = Callable[[str, str, str, int, int, list], "str | None"]
 
 
 def block_rule(final_url: Column, page_text: Column) -> Column:
