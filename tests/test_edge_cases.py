@@ -208,3 +208,18 @@ def test_first_claims_follow_request_order_through_chains(spark):
     out = {r.request_id: (r.accepted, r.lost_on) for r in settle_claims(df, "request_id", ["email", "name"]).collect()}
     assert out == {1: (True, None), 2: (False, "email"), 3: (True, None), 4: (False, "name"),
                    5: (True, None), 6: (True, None)}
+
+
+def test_lockout_count_carries_across_quiet_gaps(spark):
+    t0, lock = 10_000_000, 900_000
+    rows = [{"attempt_id": i, "at": t0 + i, "user_id": "u1", "kind": "password", "ok": False} for i in range(5)]
+    rows.append({"attempt_id": 5, "at": t0 + 4 + lock, "user_id": "u1", "kind": "password", "ok": False})
+    rows.append({"attempt_id": 6, "at": t0 + 4 + 2 * lock + 1, "user_id": "u1", "kind": "password", "ok": True})
+    rows.append({"attempt_id": 7, "at": t0 + 4 + 4 * lock, "user_id": "u1", "kind": "password", "ok": False})
+    rows += [{"attempt_id": 10 + i, "at": t0 + i * (lock + 1), "user_id": "u2", "kind": "password", "ok": False}
+             for i in range(7)]
+    out = {r.attempt_id: (r.outcome, r.failures) for r in activity.login_lockouts(attempts(spark, rows)).collect()}
+    assert [out[i] for i in range(8)] == [("fail", 1), ("fail", 2), ("fail", 3), ("fail", 4), ("locked", 5),
+                                          ("locked", 6), ("ok", 0), ("fail", 1)]
+    assert [out[10 + i][0] for i in range(7)] == ["fail"] * 4 + ["locked"] * 3
+    assert out[16][1] == 7
