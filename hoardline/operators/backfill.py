@@ -152,7 +152,8 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
 
     Not-null and allowed-value rules are checked in one pass per table.  Extra copies of a
     key are counted by aggregation and expanded, one row per copy, so a key repeated a
-    million times is never gathered into a window; references are anti-joins.
+    million times is never gathered into a window; the references to each table are
+    gathered into one anti-join against its keys, so each table's keys are shuffled once.
     """
     parts = []
     for table in NOT_NULL:
@@ -166,10 +167,12 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[table]
         shared = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         parts.append(_violation(df.join(shared.select(col), col, "left_semi"), table, "unique", col, F.col(col)))
-    for table, col, target in REFERENCES:
-        df = tables[table]
-        keys = tables[target].select(F.col("id").alias(col)).distinct()
-        parts.append(_violation(df.where(F.col(col).isNotNull()).join(keys, col, "left_anti"), table, "fk", col, F.col(col)))
+    for target in sorted({t for _, _, t in REFERENCES}):
+        refs = [_violation(tables[table].where(F.col(col).isNotNull()), table, "fk", col, F.col(col))
+                for table, col, t in REFERENCES if t == target]
+        keys = tables[target].select(F.col("id").alias("value")).distinct()
+        parts.append(reduce(lambda a, b: a.unionByName(b), refs).join(keys, "value", "left_anti")
+                     .select("tbl", "rule", "col", "row_id", "value"))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
