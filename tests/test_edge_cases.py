@@ -223,3 +223,21 @@ def test_lockout_count_carries_across_quiet_gaps(spark):
                                           ("locked", 6), ("ok", 0), ("fail", 1)]
     assert [out[10 + i][0] for i in range(7)] == ["fail"] * 4 + ["locked"] * 3
     assert out[16][1] == 7
+
+
+def test_burst_numbering_matches_a_plain_scan(spark, sf001):
+    import pandas as pd
+
+    from hoardline.sources import load
+
+    pw = activity.password_attempts(load(spark, sf001, "auth_attempts"))
+    got = {r.attempt_id: r.burst for r in activity.number_bursts(pw).collect()}
+    rows = pd.DataFrame([r.asDict() for r in pw.collect()]).sort_values(["user_id", "at", "attempt_id"])
+    want, user, prev, start = {}, None, None, None
+    for r in rows.itertuples(index=False):
+        if r.user_id != user or r.at - prev > 900_000:
+            start = r.at
+        user, prev = r.user_id, r.at
+        want[r.attempt_id] = start
+    assert got == want
+    assert len(set(want.values())) > len(set(rows.user_id))
