@@ -241,3 +241,18 @@ def test_burst_numbering_matches_a_plain_scan(spark, sf001):
         want[r.attempt_id] = start
     assert got == want
     assert len(set(want.values())) > len(set(rows.user_id))
+
+
+def test_session_end_on_later_days_and_at_expiry(spark):
+    day = 1_700_000_000_000 // DAY_MS * DAY_MS
+    start = day + 23 * 3_600_000
+    rows = [{"attempt_id": 1, "at": start, "user_id": "u1", "kind": "password", "ok": True},
+            {"attempt_id": 2, "at": start - 1, "user_id": "u1", "kind": "logout"},
+            {"attempt_id": 3, "at": start + 3 * DAY_MS, "user_id": "u1", "kind": "logout"},
+            {"attempt_id": 4, "at": start + 2 * DAY_MS, "user_id": "u1", "kind": "logout"},
+            {"attempt_id": 10, "at": start, "user_id": "u2", "kind": "password", "ok": True},
+            {"attempt_id": 11, "at": start + 7 * DAY_MS, "user_id": "u2", "kind": "logout"},
+            {"attempt_id": 20, "at": start, "user_id": "u3", "kind": "password", "ok": True},
+            {"attempt_id": 21, "at": start + 7 * DAY_MS - 1, "user_id": "u3", "kind": "logout"}]
+    out = {r.session_id: r.ended_at for r in activity.session_ledger(attempts(spark, rows)).collect()}
+    assert out == {1: start + 2 * DAY_MS, 10: None, 20: start + 7 * DAY_MS - 1}
