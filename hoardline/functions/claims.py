@@ -24,6 +24,14 @@ def settle_claims(candidates: DataFrame, order: str, keys: list[str]) -> DataFra
     ``order`` must be unique; NULL keys claim nothing.
     """
     base = candidates.select(order, *keys)
+    if len(keys) == 1:
+        # With one key nothing chains: the earliest claimant of each key wins it.
+        k = keys[0]
+        first = base.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(order).alias("_first"))
+        verdicts = base.join(first, k, "left").select(
+            order, (F.col(k).isNull() | (F.col("_first") == F.col(order))).alias("accepted"),
+            F.when(F.col(k).isNotNull() & (F.col("_first") != F.col(order)), F.lit(k)).alias("lost_on"))
+        return candidates.join(verdicts, order, "left")
     # Candidates that share no key with any other candidate win outright; only the
     # contested ones, usually a handful, go through the rounds.
     contested = None

@@ -256,3 +256,11 @@ def test_session_end_on_later_days_and_at_expiry(spark):
             {"attempt_id": 21, "at": start + 7 * DAY_MS - 1, "user_id": "u3", "kind": "logout"}]
     out = {r.session_id: r.ended_at for r in activity.session_ledger(attempts(spark, rows)).collect()}
     assert out == {1: start + 2 * DAY_MS, 10: None, 20: start + 7 * DAY_MS - 1}
+
+
+def test_single_key_claims_go_to_the_earliest(spark):
+    from hoardline.functions.claims import settle_claims
+
+    df = spark.createDataFrame([(3, "a"), (1, "a"), (2, "b"), (4, None)], "request_id long, name string")
+    out = {r.request_id: (r.accepted, r.lost_on) for r in settle_claims(df, "request_id", ["name"]).collect()}
+    assert out == {1: (True, None), 2: (True, None), 3: (False, "name"), 4: (True, None)}
