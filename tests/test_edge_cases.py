@@ -264,3 +264,17 @@ def test_single_key_claims_go_to_the_earliest(spark):
     df = spark.createDataFrame([(3, "a"), (1, "a"), (2, "b"), (4, None)], "request_id long, name string")
     out = {r.request_id: (r.accepted, r.lost_on) for r in settle_claims(df, "request_id", ["name"]).collect()}
     assert out == {1: (True, None), 2: (True, None), 3: (False, "name"), 4: (True, None)}
+
+
+def test_lock_state_and_last_login_are_written_back(spark):
+    users = frame(spark, "users", [{"id": "u1", "failed_attempts": 0, "last_login": 5},
+                                   {"id": "u2", "failed_attempts": 3, "locked_until": 99, "last_login": None}])
+    rows = [{"attempt_id": i, "at": 1000 + i, "user_id": "u1", "kind": "password", "ok": False} for i in range(5)]
+    rows.append({"attempt_id": 9, "at": 5000, "user_id": "u1", "kind": "logout"})
+    outcomes = activity.login_lockouts(attempts(spark, rows))
+    after = {r.id: (r.failed_attempts, r.locked_until) for r in activity.apply_lock_state(users, outcomes).collect()}
+    assert after == {"u1": (5, 1004 + 900_000), "u2": (3, 99)}
+    ledger = activity.session_ledger(attempts(spark, [{"attempt_id": 1, "at": 70, "user_id": "u2", "kind": "password",
+                                                       "ok": True}]))
+    seen = {r.id: r.last_login for r in activity.apply_last_login(users, ledger).collect()}
+    assert seen == {"u1": 5, "u2": 70}
