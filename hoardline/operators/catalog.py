@@ -154,3 +154,49 @@ SELECT * FROM (
   FROM billboards b JOIN users u ON u.id = b.owner_id
 ) WHERE rank <= 500
 """
+
+
+# Optional listing fields shown as NULL when stored as '' or 0.
+OPTIONAL_TEXT = ["customer_id", "rejection_note", "reviewed_by", "format_id", "building_name", "resolution",
+                 "ad_duration", "facing", "ai_insights"]
+OPTIONAL_NUMBERS = ["reviewed_at", "booking_start", "booking_end", "ai_insights_updated_at"]
+# Stored form of the data sources, read back from their JSON text.
+STORED_DATA_SOURCES = (
+    "struct<google:struct<enabled:boolean,roadName:string,roadCategory:string,"
+    "nearbyBusinesses:map<string,string>,totalPOIs:bigint>,"
+    "manual:struct<enabled:boolean,traffic:bigint,peakHours:array<double>,"
+    "audience:struct<male:int,female:int,age:string,income:string>,source:string,date:string,notes:string>>"
+)
+
+
+def listing_view(listings: DataFrame) -> DataFrame:
+    """The canonical listing as the catalog shows it.
+
+    The photo is replaced by ``has_image``; the audience columns are nested; peak hours and
+    data sources are parsed, with missing or broken text giving no peak hours and NULL
+    sources; optional fields stored as '' or 0 become NULL, and a NULL description ''.
+    """
+    peaks = F.from_json(F.col("peak_hours"), "array<double>")
+    out = []
+    for c in listings.columns:
+        if c in ("image_data", "audience_male", "audience_female", "audience_age", "audience_income"):
+            continue
+        if c in OPTIONAL_TEXT:
+            out.append(F.when(F.col(c) != "", F.col(c)).alias(c))
+        elif c in OPTIONAL_NUMBERS:
+            out.append(F.when(F.col(c) != 0, F.col(c)).alias(c))
+        elif c == "description":
+            out.append(F.coalesce(F.col(c), F.lit("")).alias(c))
+        elif c == "peak_hours":
+            out.append(F.coalesce(peaks, F.array().cast("array<double>")).alias(c))
+        elif c == "data_sources":
+            readable = F.schema_of_variant(F.try_parse_json(F.col(c))).startswith("OBJECT")
+            out.append(F.when(readable, F.from_json(F.col(c), STORED_DATA_SOURCES)).alias(c))
+        elif c in ("illuminated", "owner_verified"):
+            out.append(F.coalesce(F.col(c) != 0, F.lit(False)).alias(c))
+        else:
+            out.append(F.col(c))
+    audience = F.struct(F.col("audience_male").alias("male"), F.col("audience_female").alias("female"),
+                        F.col("audience_age").alias("age"), F.col("audience_income").alias("income"))
+    has_image = F.coalesce(F.col("image_data") != "", F.lit(False))
+    return listings.select(*out, audience.alias("audience"), has_image.alias("has_image"))

@@ -163,3 +163,7 @@ def photo_export(spark: SparkSession, root: str, viewer_id: str | None = None) -
     users = load(spark, root, "users")
     viewer = viewer_id if viewer_id is not None else access.default_viewer(users)
     return access.photo_export(load(spark, root, "billboards"), users, viewer)
+
+
+def listing_view(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.listing_view(load(spark, root, "billboards"))

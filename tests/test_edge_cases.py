@@ -278,3 +278,22 @@ def test_lock_state_and_last_login_are_written_back(spark):
                                                        "ok": True}]))
     seen = {r.id: r.last_login for r in activity.apply_last_login(users, ledger).collect()}
     assert seen == {"u1": 5, "u2": 70}
+
+
+def test_listing_view_shapes_the_stored_row(spark):
+    from hoardline.operators import catalog
+
+    boards = frame(spark, "billboards", [
+        {"id": "B1", "image_data": "data:image/png;base64,AAAA", "peak_hours": "[8, 9.5]", "description": None,
+         "facing": "", "reviewed_at": 0, "audience_male": 60, "audience_age": "25-44", "illuminated": 1,
+         "data_sources": '{"google": null, "manual": {"enabled": true, "traffic": 5, "peakHours": [7]}}'},
+        {"id": "B2", "image_data": "", "peak_hours": "broken", "description": "x", "facing": "N", "reviewed_at": 7,
+         "data_sources": "not json"}])
+    out = {r.id: r for r in catalog.listing_view(boards).collect()}
+    assert out["B1"].has_image and not out["B2"].has_image
+    assert list(out["B1"].peak_hours) == [8.0, 9.5] and list(out["B2"].peak_hours) == []
+    assert out["B1"].description == "" and out["B1"].facing is None and out["B1"].reviewed_at is None
+    assert out["B2"].facing == "N" and out["B2"].reviewed_at == 7
+    assert out["B1"].audience.male == 60 and out["B1"].audience.age == "25-44" and out["B1"].illuminated
+    assert out["B1"].data_sources.manual.traffic == 5 and out["B2"].data_sources is None
+    assert "image_data" not in catalog.listing_view(boards).columns
