@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql import SparkSession
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "hoardline") -> SparkSession:
     """A local session for tests and single-machine runs.
 
-    Time is UTC, the web UI is off and adaptive execution is on.  A checkpoint folder is
-    set only when the session has none, since a cluster names its own shared folder.
+    Time is UTC, the web UI is off and adaptive execution is on.  Driver and executors are
+    one process here, so a temporary checkpoint folder serves when none is configured.
     """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -29,32 +30,30 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "hoa
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix=f"{app}-checkpoints-"))
     return spark
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, making a scratch one only when none is set."""
-    conf = spark.sparkContext.getConf()
-    current = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="hoardline-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    """The session's checkpoint folder, which every executor has to reach.
+
+    A cluster names it in ``spark.checkpoint.dir``; a session without one is refused,
+    since a folder made up here would lie on one machine's disk.
+    """
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder is None:
+        raise RuntimeError("this job cuts long plans with checkpoints: set spark.checkpoint.dir to a folder "
+                           "that the driver and all executors share")
     return folder
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's checkpoint folder for a job's state or sink."""
-    base = ensure_checkpoint_dir(spark)
-    if "://" in base:
-        import uuid
+    """The path of a new folder under the checkpoint folder, for a job's state or output.
 
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    Nothing is created here: the file system that holds the path makes it on first write.
+    """
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
