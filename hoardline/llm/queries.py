@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoardline.llm import languages, mixing, pages, secrets, sharding, tokens, topk, toxicity
+from hoardline.llm import languages, mixing, near_duplicates, pages, secrets, sharding, tokens, topk, toxicity
 from hoardline.llm.common import held_out, read_table
 from hoardline.session import work_dir
 
@@ -102,3 +102,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return topk.top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and the first document with the same text."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
