@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoardline.llm.components import connected_components
-from hoardline.llm.shingles import mix, shingle_hashes
+from hoardline.llm.shingles import distinct_shingles, mix
 from hoardline.session import arrow_batch_rows
 
 WORDS = 5
@@ -60,14 +60,14 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, k: i
     until = k * (math.log(k) + 3) / weights.sum()
     while True:
         times, darts = _throw(seeds, floors, heights, tops, until)
-        late_first = np.argsort(-times, kind="stable")
-        spread = mix(darts[late_first] ^ np.uint64(0xD6E8FEB86659FD93))
-        found = np.zeros(k, bool)
-        signature = np.zeros(k, np.uint32)
+        spread = mix(darts ^ np.uint64(0xD6E8FEB86659FD93))
         at = (spread % np.uint64(k)).astype(np.int64)
-        found[at] = True
-        signature[at] = (spread >> np.uint64(32)).astype(np.uint32)
-        if found.all():
+        earliest = np.full(k, np.inf)
+        np.minimum.at(earliest, at, times)
+        if np.isfinite(earliest).all():
+            first = times == earliest[at]
+            signature = np.zeros(k, np.uint32)
+            signature[at[first]] = (spread[first] >> np.uint64(32)).astype(np.uint32)
             return signature
         until *= 2
 
@@ -76,13 +76,15 @@ def _throw(seeds: np.ndarray, floors: np.ndarray, heights: np.ndarray, tops: np.
            until: float) -> tuple[np.ndarray, np.ndarray]:
     """Times and ids of all darts that hit the cells below ``tops`` up to the time ``until``."""
     times, darts, thrown, clock = [], [], 0, np.zeros(len(seeds))
+    partial = (floors + heights > tops).any()
     while len(seeds):
-        count = min(4096, int(until * heights.mean()) + 1)
+        expected = until * heights.mean()
+        count = min(4096, int(expected + 1.5 * math.sqrt(expected)) + 1)
         ids = mix(seeds[:, None] + np.arange(thrown + 1, thrown + count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         waits = -np.log(((ids >> np.uint64(12)).astype(float) + 0.5) * 2.0 ** -52) / heights[:, None]
         at = clock[:, None] + np.cumsum(waits, axis=1)
         hit = at <= until
-        if (floors + heights > tops).any():
+        if partial:
             level = (mix(ids) >> np.uint64(12)).astype(float) * 2.0 ** -52
             hit &= floors[:, None] + level * heights[:, None] < tops[:, None]
         times.append(at[hit])
@@ -109,14 +111,14 @@ def _sketch(signature: np.ndarray) -> np.ndarray:
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [dart_signature(np.unique(shingle_hashes(t, WORDS))) for t in batch["_text"]]
+        found = [dart_signature(distinct_shingles(t, WORDS)) for t in batch["_text"]]
         yield pd.DataFrame({"unit": batch["unit"], "copy": batch["copy"], "bands": [_bands(s) for s in found],
                             "sketch": [_sketch(s) for s in found]})
 
 
 def similarity(a: str, b: str, n: int = WORDS) -> float:
     """Jaccard similarity of the sets of word shingles of two texts."""
-    x, y = np.unique(shingle_hashes(a, n)), np.unique(shingle_hashes(b, n))
+    x, y = distinct_shingles(a, n), distinct_shingles(b, n)
     both = len(np.intersect1d(x, y, assume_unique=True))
     return both / (len(x) + len(y) - both)
 

@@ -48,3 +48,9 @@ def shingle_hashes(text: str, n: int = 5) -> np.ndarray:
         first = starts[:len(last)]
         parts.append(mix((sums[last] - sums[first]) * inverse[first]))
     return np.concatenate(parts)
+
+
+def distinct_shingles(text: str, n: int = 5) -> np.ndarray:
+    """The different shingle hashes of a text, sorted."""
+    hashes = np.sort(shingle_hashes(text, n))
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
