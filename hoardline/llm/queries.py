@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoardline.llm import languages, mixing, near_duplicates, pages, secrets, sharding, tokens, topk, toxicity
+from hoardline.llm import decontamination, languages, mixing, near_duplicates, pages, secrets, sharding, tokens, topk, toxicity
 from hoardline.llm.common import held_out, read_table
 from hoardline.session import work_dir
 
@@ -107,3 +107,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, and the first document with the same text."""
     return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of its words found in order."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
