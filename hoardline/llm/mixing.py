@@ -149,3 +149,13 @@ def mix_sources(docs: DataFrame, key: str, size: Column, sources: Column, weight
     return placed.join(fitted, "_row", "left").select(
         key, "sources", "size", F.when(F.col("size") > 0, F.col("_all") + extra).otherwise(0).cast("bigint").alias("copies"),
         "source_sizes", "targets")
+
+
+def repeat_documents(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` as the mix takes them: each row as many times as ``mixed`` says, some not at all.
+
+    Rows that share a key are taken equally often.
+    """
+    times = mixed.groupBy(F.col(key).alias("_key")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    return (docs.join(times, F.col(key) == F.col("_key"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))

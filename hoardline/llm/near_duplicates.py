@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoardline.llm.components import connected_components
-from hoardline.llm.shingles import distinct_shingles, mix
+from hoardline.llm.shingles import distinct_shingles, mix, word_hashes
 from hoardline.session import arrow_batch_rows
 
 WORDS = 5
@@ -111,13 +111,13 @@ def _sketch(signature: np.ndarray) -> np.ndarray:
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [dart_signature(distinct_shingles(t, WORDS)) for t in batch["_text"]]
+        found = [dart_signature(distinct_shingles(words, WORDS)) for words in word_hashes(batch["_text"])]
         yield pd.DataFrame({"unit": batch["unit"], "copy": batch["copy"], "bands": [_bands(s) for s in found],
                             "sketch": [_sketch(s) for s in found]})
 
 
-def similarity(a: str, b: str, n: int = WORDS) -> float:
-    """Jaccard similarity of the sets of word shingles of two texts."""
+def similarity(a: np.ndarray, b: np.ndarray, n: int = WORDS) -> float:
+    """Jaccard similarity of the sets of word shingles of two texts, given as word hashes."""
     x, y = distinct_shingles(a, n), distinct_shingles(b, n)
     both = len(np.intersect1d(x, y, assume_unique=True))
     return both / (len(x) + len(y) - both)
@@ -136,7 +136,7 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough, checkpointed."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [similarity(x, y) >= SIMILARITY for x, y in zip(batch["x"], batch["y"])]
+            keep = [similarity(x, y) >= SIMILARITY for x, y in zip(word_hashes(batch["x"]), word_hashes(batch["y"]))]
             yield batch.loc[keep, ["a", "b"]]
 
     both = (pairs.join(texts.select(F.col("unit").alias("a"), F.col("_text").alias("x")), "a")

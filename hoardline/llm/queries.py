@@ -62,7 +62,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
-def _labelled(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def labelled_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents with their toxicity label, without those held out; of several labels the highest counts."""
     labels = read_table(spark, root, "labels").where(~held_out("doc_id") & F.col("toxic").isNotNull())
     return docs.select("doc_id", "text").join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
 
@@ -70,7 +71,7 @@ def _labelled(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned from labelled documents that are not held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(_labelled(spark, docs, root))
+    model = toxicity.fit_toxicity(labelled_documents(spark, docs, root))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -88,10 +89,14 @@ def word_count(text: str) -> F.Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """How often the weighted mix takes each document."""
+    return mixing.mix_sources(docs, "doc_id", word_count("text"), F.array("source"), SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from every document, repeats counted."""
-    mixed = mixing.mix_sources(read_table(spark, root, "documents"), "doc_id", word_count("text"), F.array("source"),
-                               SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
+    mixed = mixed_documents(read_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", F.get("source_sizes", F.lit(0)).alias("source_size"),
                         F.get("targets", F.lit(0)).alias("target"), (F.col("copies") * F.col("size")).alias("taken"))
 

@@ -1,14 +1,16 @@
-"""Hashed word shingles of a text."""
+"""Hashed words and word shingles of many texts at once."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
-#: Texts are hashed in stretches of this many words, so memory does not follow their length.
-STRETCH_WORDS = 100_000
+#: Texts are hashed together up to this many characters, and longer ones in pieces of about as many.
+GROUP_CHARACTERS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^`{|}~"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -21,36 +23,65 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _tables(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            steps = np.full(1 << (n - 1).bit_length(), base, np.uint64)
             steps[0] = 1
             _powers[i] = np.cumprod(steps, dtype=np.uint64)
     return _powers
 
 
-def shingle_hashes(text: str, n: int = 5) -> np.ndarray:
-    """One hash for every run of ``n`` words, in order; a shorter text is one run.
+def _pieces(text: str) -> Iterator[str]:
+    """A long text in pieces that end at white space."""
+    at = 0
+    while at < len(text):
+        to = at + GROUP_CHARACTERS
+        while to < len(text) and text[to] not in " \n\t\r":
+            to += 1
+        yield text[at:to]
+        at = to
+
+
+def _hash_group(texts: list[str], bare: bool) -> list[np.ndarray]:
+    raw = [t.lower().encode("utf-8", "replace").translate(None, _PUNCTUATION if bare else b"") for t in texts]
+    data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
+    power, inverse = _tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * power[:len(data)], out=sums[1:])
+    space = data <= 32
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    cuts = np.searchsorted(starts, np.cumsum([1] + [len(r) + 1 for r in raw]))
+    return [hashes[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
 
-    Words are stretches between white space, in lower case.  A run's hash is a difference
-    of running sums over the bytes, so its cost does not depend on ``n``.
+def word_hashes(texts: Iterable[str], bare: bool = False) -> Iterator[np.ndarray]:
+    """For each text the hashes of its words in order.
+
+    Words are stretches between ASCII white space, in lower case; ``bare`` ones leave out
+    ASCII punctuation.  A word's hash is a difference of running sums over the bytes of a
+    whole group of texts, so short texts cost little more than their length.
     """
-    words = text.lower().split()
-    parts = []
-    for at in range(0, max(1, len(words) - n + 1), STRETCH_WORDS):
-        raw = np.frombuffer((" ".join(words[at:at + STRETCH_WORDS + n - 1]) + " ").encode("utf-8", "replace"), np.uint8)
-        power, inverse = _tables(len(raw) + 1)
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[:len(raw)], out=sums[1:])
-        ends = np.flatnonzero(raw == 32)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        last = ends[min(n, len(ends)) - 1:]
-        first = starts[:len(last)]
-        parts.append(mix((sums[last] - sums[first]) * inverse[first]))
-    return np.concatenate(parts)
-
-
-def distinct_shingles(text: str, n: int = 5) -> np.ndarray:
-    """The different shingle hashes of a text, sorted."""
-    hashes = np.sort(shingle_hashes(text, n))
-    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
+    group, size = [], 0
+    for text in texts:
+        if len(text) > GROUP_CHARACTERS:
+            yield from _hash_group(group, bare) if group else ()
+            group, size = [], 0
+            yield np.concatenate([_hash_group([p], bare)[0] for p in _pieces(text)])
+            continue
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_CHARACTERS:
+            yield from _hash_group(group, bare)
+            group, size = [], 0
+    yield from _hash_group(group, bare) if group else ()
+
+
+def distinct_shingles(words: np.ndarray, n: int = 5) -> np.ndarray:
+    """The different runs of ``n`` words as sorted hashes; fewer words are one run."""
+    n = max(1, min(n, len(words)))
+    runs = np.zeros(max(1, len(words) - n + 1), np.uint64)
+    for i in range(n if len(words) else 0):
+        runs = (runs + words[i:i + len(runs)]) * np.uint64(_BASE)
+    runs.sort()
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
