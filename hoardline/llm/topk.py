@@ -25,6 +25,8 @@ BLOCK_ROWS = 2048
 LISTS = 2
 #: Sums below this are exact in double precision, which matrix products are fast in.
 _EXACT = 1 << 53
+#: Below every score, with room to negate and halve it.
+_LOWEST = -(1 << 62)
 
 
 def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
@@ -82,7 +84,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
                 q, r, a, b = _opened(row)
                 picked = []
                 for part in _stretches(a.shape[1]):
-                    partial = np.where(q[:, None] == r[None], np.iinfo(np.int64).min, _product(a[:, part], b[:, part]))
+                    partial = np.where(q[:, None] == r[None], _LOWEST, _product(a[:, part], b[:, part]))
                     picked.append(np.argpartition(-partial, min(k, len(r)) - 1, axis=1)[:, :k])
                 for i, best in enumerate(np.unique(x) for x in np.concatenate(picked, axis=1)):
                     best = best[r[best] != q[i]]
@@ -101,7 +103,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
             for row in batch.itertuples():
                 q, r, a, b = _opened(row)
                 known = dict(row.floors) if row.floors is not None else {}
-                floor = np.array([known.get(i, np.iinfo(np.int64).min) for i in q.tolist()])
+                floor = np.array([known.get(i, _LOWEST) for i in q.tolist()])
                 cutoff = -(-floor // LISTS)
                 partial = [_product(a[:, part], b[:, part]) for part in _stretches(a.shape[1])]
                 enough = np.logical_or.reduce([p >= cutoff[:, None] for p in partial])

@@ -28,6 +28,8 @@ MOST_LABELLED = 40_000
 LEAST_TEXTS = 3
 LEAST_LOG_ODDS = 2.5
 MOST_WORDS = 20_000
+#: Log-odds of a text without any listed word at most, however common toxic texts are among the labelled.
+NOTHING_FOUND = -1.2
 #: Harmless phrases around words that are insults elsewhere.
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "stupid question", "idiot proof", "sore loser", "class clown")
 
@@ -141,6 +143,7 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", t
     seen = rows.where("part = 2").mapInPandas(measure, "hit double, rate double, toxic int").toPandas()
     x = np.column_stack([np.ones(len(seen)), seen["hit"], seen["rate"]])
     scale = _logistic(x, seen["toxic"].to_numpy(float)) if seen["toxic"].nunique() > 1 else np.array([-3.0, 2.0, 1.0])
+    scale[0] = min(scale[0], NOTHING_FOUND)
     return ToxicityModel(words, exceptions, tuple(float(v) for v in scale))
 
 
