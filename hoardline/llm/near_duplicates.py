@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoardline.llm.components import connected_components
@@ -32,11 +32,11 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, 36 bands of 7 coordinates miss one pair in 5,000.
 BANDS, BAND_ROWS = 36, 7
 COORDINATES = BANDS * BAND_ROWS
-#: Two bits of every coordinate make a sketch of eight longs; its estimate is this far off in one case of thousands.
+#: Two bits of every coordinate make a sketch of eight longs; its estimate falls this far short in one case of a thousand.
 SKETCH_LONGS = 8
-SKETCH_SLACK = 0.11
-#: Times that texts are compared with pivots before the rest is paired.
-PIVOT_PASSES = 2
+SKETCH_SLACK = 0.09
+#: Times that texts are compared with pivots before the rest is paired, and pivots tried each time.
+PIVOT_PASSES, PIVOTS_TRIED = 2, 4
 #: Pairs of texts sent to Python at once.
 PAIR_BATCH = 256
 
@@ -165,13 +165,14 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
              .dropDuplicates(["unit"]).checkpoint())
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     placed = buckets.withColumn("class", F.col("unit"))
-    for _ in range(PIVOT_PASSES):
-        links = links.union(_linked(_pivot_pairs(placed), texts))
+    for turn in range(PIVOT_PASSES):
+        links = links.union(_linked(_pivot_pairs(placed, turn), texts))
         placed = _open_buckets(_with_class(buckets, links))
-    sketches = units.select("unit", "sketch")
-    rest = placed.join(sketches, "unit")
+    # A pair that shares several bands is paired in the first of them only.
+    first_shared = F.array_min(F.array_intersect("p.bands", "q.bands")) == F.col("p.band")
+    rest = placed.join(units, "unit")
     pairs = (rest.alias("p").join(rest.alias("q"), (F.col("p.band") == F.col("q.band")) & (F.col("p.class") < F.col("q.class"))
-                                  & _may_link("p", "q"))
+                                  & _may_link("p", "q") & first_shared)
              .select(F.col("p.unit").alias("a"), F.col("q.unit").alias("b")).distinct())
     classes = connected_components(links.union(_linked(pairs, texts)))
     placed = copies.join(classes, F.col("copy_of") == F.col("node"), "left").select(
@@ -193,16 +194,18 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
     return placed.join(mixed.select("band"), "band")
 
 
-def _pivot_pairs(placed: DataFrame) -> DataFrame:
-    """For each text the pivot of another class that it shares most buckets with.
+def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """For each text the pivots of another class that it shares most buckets with.
 
-    A bucket's pivots are a text of its first and one of its last class.
+    A bucket's pivots are a text of its first and one of its last class, others in each turn.
     """
-    ends = placed.groupBy("band").agg(F.min(F.struct("class", "unit")).alias("l"), F.max(F.struct("class", "unit")).alias("h"))
+    drawn = F.struct("class", F.xxhash64("unit", F.lit(turn)).alias("draw"), "unit")
+    ends = placed.groupBy("band").agg(F.min(drawn).alias("l"), F.max(drawn).alias("h"))
     met = placed.join(ends, "band").select("unit", F.when(F.col("class") == F.col("l.class"), F.col("h")).otherwise(
         F.col("l")).alias("pivot"), "class").where(F.col("pivot.class") != F.col("class"))
+    best = Window.partitionBy("unit").orderBy(F.col("n").desc(), "pivot")
     return (met.groupBy("unit", F.col("pivot.unit").alias("pivot")).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("unit").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+            .withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= PIVOTS_TRIED)
             .select(F.least("unit", "pivot").alias("a"), F.greatest("unit", "pivot").alias("b")).distinct())
 
 
