@@ -75,7 +75,3 @@ def settle_claims(candidates: DataFrame, order: str, keys: list[str]) -> DataFra
         undecided = probe.where(F.col("_status") == "wait").select(order, *keys)
     verdicts = free.unionByName(decided).select(order, "accepted", "lost_on")
     return candidates.join(verdicts, order, "left")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -34,7 +34,3 @@ def cut(c: Column, n: int) -> Column:
 def empty_to_null(c: Column) -> Column:
     """NULL for NULL or exactly ''; other text, blanks included, unchanged."""
     return F.when(c != "", c)
-
-
-def zero_to_null(c: Column) -> Column:
-    return F.when(c != 0, c)

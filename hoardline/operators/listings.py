@@ -141,7 +141,24 @@ def _hours(arr: Column) -> Column:
 
 def _share(x: Column, fallback: Column) -> Column:
     """A share clamped to 0-100 on its own, the fallback when it is not a finite number."""
-    return F.when(B.is_finite(x), F.greatest(F.lit(0), F.least(F.lit(100), B.round_half_up(x).try_cast("int")))).otherwise(fallback)
+    return F.when(B.is_finite(x), B.round_half_up(F.greatest(F.lit(0.0), F.least(F.lit(100.0), x))).cast("int")).otherwise(fallback)
+
+
+def _filled(text: Column) -> Column:
+    """The text, NULL when empty."""
+    return F.when(text != "", text)
+
+
+def hours_json(hours: Column) -> Column:
+    """Hours as a JSON array in which whole hours have no decimal point."""
+    spelled = F.transform(hours, lambda h: F.when(h == F.floor(h), h.cast("int").cast("string")).otherwise(h.cast("string")))
+    return F.concat(F.lit("["), F.array_join(spelled, ","), F.lit("]"))
+
+
+def data_sources_json(ds: Column) -> Column:
+    """Cleaned data sources as stored JSON text, NULL members kept."""
+    return F.to_json(ds.withField("manual.peakHours", F.parse_json(hours_json(ds["manual"]["peakHours"]))),
+                     {"ignoreNullFields": "false"})
 
 
 def _opt_text(key: str, n: int) -> Column:
@@ -171,7 +188,9 @@ def projected_data_sources() -> Column:
 
 
 def clean_data_sources_of(ds: Column, g: Column, m: Column, aud: Column) -> Column:
-    """The stored nested form of a body's ``dataSources``, NULL members where not enabled.
+    """The stored nested form of a body's ``dataSources``, NULL members where not enabled or absent.
+
+    Empty text is stored as NULL.
 
     Map member: road name (200), road category in the enum or NULL, nearby businesses as
     given (default empty), points of interest (default 0).  Manual member: traffic rounded
@@ -181,7 +200,7 @@ def clean_data_sources_of(ds: Column, g: Column, m: Column, aud: Column) -> Colu
     pois = B.number(g, "totalPOIs")
     google = F.when(B.truthy(g, "enabled") & B.is_object(g), F.struct(
         F.lit(True).alias("enabled"),
-        cut(form_trim(B.text(g, "roadName")), 200).alias("roadName"),
+        _filled(cut(B.text(g, "roadName"), 200)).alias("roadName"),
         F.when(B.text(g, "roadCategory").isin(ROAD_CATEGORIES), B.text(g, "roadCategory")).alias("roadCategory"),
         F.coalesce(F.try_variant_get(g, "$.nearbyBusinesses", "map<string,string>"),
                    F.create_map().cast("map<string,string>")).alias("nearbyBusinesses"),
@@ -195,11 +214,12 @@ def clean_data_sources_of(ds: Column, g: Column, m: Column, aud: Column) -> Colu
         F.when(B.is_object(aud), F.struct(
             _share(B.number(aud, "male"), F.lit(None).cast("int")).alias("male"),
             _share(B.number(aud, "female"), F.lit(None).cast("int")).alias("female"),
-            cut(B.text(aud, "age"), 20).alias("age"), cut(B.text(aud, "income"), 20).alias("income"))).alias("audience"),
-        cut(form_trim(B.text(m, "source")), 200).alias("source"),
-        cut(B.text(m, "date"), 20).alias("date"),
-        cut(B.text(m, "notes"), 500).alias("notes")))
-    return F.when(B.is_object(ds), F.struct(google.alias("google"), manual.alias("manual"))).cast(DATA_SOURCES_TYPE)
+            _filled(cut(B.text(aud, "age"), 20)).alias("age"),
+            _filled(cut(B.text(aud, "income"), 20)).alias("income"))).alias("audience"),
+        _filled(cut(form_trim(B.text(m, "source")), 200)).alias("source"),
+        _filled(cut(B.text(m, "date"), 20)).alias("date"),
+        _filled(cut(B.text(m, "notes"), 500)).alias("notes")))
+    return F.struct(google.alias("google"), manual.alias("manual")).cast(DATA_SOURCES_TYPE)
 
 
 def data_sources_cleaning(api_requests: DataFrame) -> DataFrame:
@@ -207,8 +227,8 @@ def data_sources_cleaning(api_requests: DataFrame) -> DataFrame:
     reqs = (api_requests.where(F.col("action").isin("billboard_create", "billboard_update"))
             .dropDuplicates(["request_id"]).withColumn("v", B.parse(F.col("body"))))
     ds = clean_data_sources(F.col("v"))
-    return reqs.select("request_id", "action", ds.alias("data_sources"),
-                       F.to_json(ds, {"ignoreNullFields": "false"}).alias("data_sources_json"))
+    return reqs.select("request_id", "action", ds.alias("data_sources")).withColumn(
+        "data_sources_json", data_sources_json(F.col("data_sources")))
 
 
 def normalized_listing(v: Column) -> dict[str, Column]:
@@ -234,20 +254,20 @@ def normalized_listing(v: Column) -> dict[str, Column]:
         "illuminated": _m("illuminated").truthy().cast("int"),
         "price": B.round_half_up(_m("price").number()),
         "traffic": B.round_half_up(_m("traffic").number()),
-        "peak_hours": F.to_json(_hours(F.coalesce(peaks_raw, F.array().cast("array<double>")))),
+        "peak_hours": hours_json(_hours(F.coalesce(peaks_raw, F.array().cast("array<double>")))),
         "audience_male": _share(_m("audience_male").number(), F.lit(DEFAULT_SHARE)),
         "audience_female": _share(_m("audience_female").number(), F.lit(DEFAULT_SHARE)),
         "audience_age": F.coalesce(_opt_text("audience_age", 20), F.lit(DEFAULT_AGE)),
         "audience_income": F.coalesce(_opt_text("audience_income", 20), F.lit(DEFAULT_INCOME)),
         "availability": availability,
-        "format_id": _opt_text("formatId", 200),
+        "format_id": F.when(~_m("formatId").falsy(), _m("formatId").spelled()),
         "building_name": F.when(digital, _opt_text("buildingName", 200)),
         "resolution": F.when(digital, _opt_text("resolution", 50)),
         "ad_duration": F.when(digital, _opt_text("adDuration", 100)),
-        "booking_start": F.when(booked, _m("bookingStart").number().try_cast("bigint")),
-        "booking_end": F.when(booked, _m("bookingEnd").number().try_cast("bigint")),
+        "booking_start": F.when(booked, B.round_half_up(_m("bookingStart").number())),
+        "booking_end": F.when(booked, B.round_half_up(_m("bookingEnd").number())),
         "facing": F.when(_given("facing"), _m("facing").text()),
-        "data_sources": F.to_json(projected_data_sources(), {"ignoreNullFields": "false"}),
+        "data_sources": data_sources_json(projected_data_sources()),
     }
 
 
@@ -259,20 +279,21 @@ def _settled(checked: DataFrame, v: Column) -> DataFrame:
     """Checked requests with their normalized columns; each output of the job keeps only
     the columns it needs, so Catalyst prunes the rest of the normalization away."""
     normalized = [c.alias(f"_n_{k}") for k, c in normalized_listing(v).items()]
-    done = checked.select("*", *normalized, _m("imageData").present().alias("_has_image"), _image().alias("_image"))
+    done = checked.select("*", *normalized, _image().alias("_image"))
     return drop_listing_fields(done).drop("v")
 
 
 def listing_intake(api_requests: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """New draft listings from create requests, with rejects and audit events.
 
-    Only providers, admins and superusers may create; the listing belongs to the actor and
+    Only providers, admins and superusers with a company may create; the listing belongs to the actor and
     the actor's company, starts as a draft and carries the normalized body.
     """
     reqs = with_listing_fields(actions(api_requests, users, ["billboard_create"]))
     v = F.col("v")
     problem = listing_problem(v)
-    reason = first_reason((~is_creator(F.col("actor_role")), "forbidden"), (problem.isNotNull(), "invalid"))
+    may_create = is_creator(F.col("actor_role")) & F.coalesce(F.col("actor_company") != "", F.lit(False))
+    reason = first_reason((~may_create, "forbidden"), (problem.isNotNull(), "invalid"))
     r = drop_listing_fields(reqs.withColumn("reason", reason).withColumn("problem", problem)).checkpoint()
     ok = _settled(with_listing_fields(r.where(F.col("reason").isNull())), v)
     cols = {k: F.col(f"_n_{k}") for k in normalized_listing(v)}
@@ -301,8 +322,10 @@ EDITABLE = ["title", "area", "description", "lat", "lng", "size", "type", "categ
 def listing_updates(api_requests: DataFrame, users: DataFrame, listings: DataFrame) -> dict[str, DataFrame]:
     """Listing edits applied: every editable field replaced by the last accepted edit.
 
-    Omitted fields fall back to the form defaults; the image is kept when the edit leaves
-    it out and cleared when it sends null or ''.  Owner, company and advertiser never
+    ``result`` holds the edited listings whole, with the last edit's request id and the
+    number of edits.  Omitted fields fall back to the form defaults; the image is that of
+    the last accepted edit that sent one, null or '' clearing it, and stays when none did.
+    An approved listing edited by anyone but staff goes back to pending.  Owner, company and advertiser never
     change.  An edit is accepted from a manager of the board's company, or staff, with a
     valid body.  Only the last accepted edit per board matters, so edits are reduced with
     ``max_by`` before they meet the boards.
@@ -317,14 +340,19 @@ def listing_updates(api_requests: DataFrame, users: DataFrame, listings: DataFra
                           (~(is_staff(F.col("actor_role")) | same_company(F.col("actor_company"), F.col("_board_company"))),
                            "forbidden"),
                           (problem.isNotNull(), "invalid"))
-    r = drop_listing_fields(r.withColumn("reason", reason)).checkpoint()
+    r = drop_listing_fields(r.withColumn("reason", reason).withColumn("_sent", _m("imageData").present())).checkpoint()
     ok = r.where(F.col("reason").isNull())
-    counts = ok.groupBy("_board").agg(F.max("request_id").alias("request_id"), F.count(F.lit(1)).alias("edits"))
+    counts = ok.groupBy("_board").agg(
+        F.max("request_id").alias("request_id"), F.count(F.lit(1)).alias("edits"),
+        F.max(F.when(F.col("_sent"), F.col("request_id"))).alias("_photo_request"),
+        F.max(~is_staff(F.col("actor_role"))).alias("_requeued"))
+    photos = ok.join(counts.select(F.col("_photo_request").alias("request_id")), "request_id", "left_semi").select(
+        "_board", _filled(B.text(v, "imageData")).alias("_photo"))
     winners = _settled(with_listing_fields(ok.join(counts.select("request_id"), "request_id", "left_semi")), v)
     cols = {k: F.col(f"_n_{k}") for k in normalized_listing(v)}
-    e = winners.select("_board", F.struct("request_id", "received_at", *[c.alias(k) for k, c in cols.items()],
-                                          "_has_image", "_image").alias("e"))
-    last = e.join(counts.select("_board", "edits"), "_board")
+    e = winners.select("_board", F.struct("request_id", "received_at", *[c.alias(k) for k, c in cols.items()]).alias("e"))
+    last = (e.join(counts.select("_board", "edits", "_photo_request", "_requeued"), "_board")
+            .join(photos, "_board", "left"))
     j = listings.join(last.withColumnRenamed("_board", "id"), "id", "left")
     changed = F.col("e").isNotNull()
     out_cols = []
@@ -332,14 +360,16 @@ def listing_updates(api_requests: DataFrame, users: DataFrame, listings: DataFra
         if c in EDITABLE:
             out_cols.append(F.when(changed, F.col(f"e.{c}")).otherwise(F.col(c)).cast(listings.schema[c].dataType).alias(c))
         elif c == "image_data":
-            out_cols.append(F.when(changed & F.col("e._has_image"), F.col("e._image")).otherwise(F.col(c)).alias(c))
+            out_cols.append(F.when(F.col("_photo_request").isNotNull(), F.col("_photo")).otherwise(F.col(c)).alias(c))
+        elif c == "approval_state":
+            out_cols.append(F.when(F.coalesce("_requeued", F.lit(False)) & (F.col(c) == "approved"), F.lit("pending"))
+                            .otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
             out_cols.append(F.when(changed, F.col("e.received_at")).otherwise(F.col(c)).alias(c))
         else:
             out_cols.append(F.col(c))
     updated = j.select(*out_cols)
-    result = last.select(F.col("_board").alias("billboard_id"), F.col("e.request_id").alias("request_id"),
-                         "edits", F.col("e.received_at").alias("updated_at"))
+    result = j.where(changed).select(*out_cols, F.col("e.request_id").alias("request_id"), "edits")
     rejects = r.where(F.col("reason").isNotNull()).select("request_id", "actor_id", F.col("_board").alias("billboard_id"),
                                                            "reason")
     return {"result": result, "billboards": updated, "rejects": rejects,

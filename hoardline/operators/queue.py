@@ -137,27 +137,24 @@ def sample_scorer(data: bytes) -> tuple[int, str, str] | None:
     return score, scale_label(score), ""
 
 
+def _reading(result: object) -> tuple[int, str, str] | None:
+    """A scorer's answer as score, label and note; None unless it has that shape and the score fits an int."""
+    if not isinstance(result, (tuple, list)) or len(result) != 3 or any(x is None for x in result):
+        return None
+    score = int(result[0])
+    return (score, str(result[1]), str(result[2])) if abs(score) < 1 << 31 else None
+
+
 def _call_scorer(scorer: Scorer) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            scores, labels, notes = [], [], []
+            found = []
             for data in pdf["bytes"]:
-                result = None
-                if data is not None and len(data) > 0:
-                    try:
-                        result = scorer(bytes(data))
-                    except Exception:
-                        result = None
-                ok = (result is not None and len(result) == 3 and result[0] is not None and result[1] is not None
-                      and result[2] is not None)
-                if ok:
-                    try:
-                        score = int(result[0])
-                    except (TypeError, ValueError):
-                        ok = False
-                scores.append(score if ok else None)
-                labels.append(str(result[1]) if ok else None)
-                notes.append(str(result[2]) if ok else None)
+                try:
+                    found.append(_reading(scorer(bytes(data))) or (None, None, None))
+                except Exception:  # whatever a scorer does to one image, the others go on
+                    found.append((None, None, None))
+            scores, labels, notes = zip(*found) if found else ((), (), ())
             yield pd.DataFrame({"id": pdf["id"], "congestion_score": pd.array(scores, dtype="Int32"),
                                 "density_label": labels, "note": notes})
     return run

@@ -83,6 +83,8 @@ ACTION_TARGETS = {
 # Actions whose target must belong to the actor's company unless the actor is staff.
 TENANT_ACTIONS = ["billboard_update", "billboard_submit", "billboard_delete", "billboard_assign_customer",
                   "customer_update", "customer_delete"]
+# Actions that make something for the actor's company, so the actor needs one, staff included.
+COMPANY_ACTIONS = ["billboard_create", "customer_create"]
 
 
 def request_authorization(api_requests: DataFrame, users: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -128,7 +130,8 @@ def request_authorization(api_requests: DataFrame, users: DataFrame, tables: dic
         (~register & restricted, "mfa_required"),
         (~register & ~role_ok, "role"),
         (F.col("target_table").isNotNull() & F.col("target_found").isNull(), "not_found"),
-        (F.col("action").isin(TENANT_ACTIONS) & ~tenant_ok, "tenant"))
+        (F.col("action").isin(TENANT_ACTIONS) & ~tenant_ok, "tenant"),
+        (F.col("action").isin(COMPANY_ACTIONS) & ~F.coalesce(F.col("actor_company") != "", F.lit(False)), "tenant"))
     return r.select("request_id", "received_at", "actor_id", "action", "target_id", reason.isNull().alias("allowed"),
                     reason.alias("reason"))
 

@@ -208,6 +208,43 @@ def sampling_plan(listings: DataFrame, start: int, end: int, offset_minutes: int
     return ticks.where(due).select(F.col("tick").cast("bigint").alias("tick"), "billboard_id", "lat", "lng")
 
 
+def congestion_by_hour(snapshots: DataFrame, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
+    """Congestion per board and local hour of day: readings, mean, spread and range of the scores.
+
+    One aggregate, so the board with most readings is reduced before the shuffle.
+    """
+    hour = F.pmod(F.floor((F.col("captured_at") + offset_minutes * MINUTE_MS) / 3_600_000), F.lit(24)).cast("int")
+    score = F.col("congestion_score")
+    return (snapshots.where(score.isNotNull()).groupBy("billboard_id", hour.alias("local_hour"))
+            .agg(F.count(score).alias("readings"), F.avg(score).alias("mean_score"), F.stddev_pop(score).alias("stddev_score"),
+                 F.min(score).alias("min_score"), F.max(score).alias("max_score")))
+
+
+def sampling_coverage(listings: DataFrame, classified: DataFrame, start: int, end: int,
+                      offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
+    """Per approved board and local day: captures the plan wants, and how many were queued, blocked or missed.
+
+    ``classified`` are captures with ``usable`` and ``block_rule``.  Retries are reduced to
+    one row per board and tick before they meet the plan.
+    """
+    ticks = (classified.where((F.col("tick_at") >= start) & (F.col("tick_at") < end))
+             .groupBy("billboard_id", F.col("tick_at").alias("tick"))
+             .agg(F.max("usable").alias("usable"), F.max(F.col("block_rule").isNotNull()).alias("blocked")))
+    wanted = sampling_plan(listings, start, end, offset_minutes).join(ticks, ["billboard_id", "tick"], "left")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor((F.col("tick") + offset_minutes * MINUTE_MS) / 86_400_000).cast("int"))
+    usable, blocked = F.coalesce("usable", F.lit(False)), F.coalesce("blocked", F.lit(False))
+    return wanted.groupBy("billboard_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("wanted"), F.count_if(usable).alias("queued"), F.count_if(~usable & blocked).alias("blocked"),
+        F.count_if(~usable & ~blocked).alias("missed"))
+
+
+CONGESTION_BY_HOUR_SQL = """
+SELECT billboard_id, (((captured_at + 330 * 60000) // 3600000) % 24)::INTEGER AS local_hour, count(*) AS readings,
+       avg(congestion_score) AS mean_score, stddev_pop(congestion_score) AS stddev_score,
+       min(congestion_score) AS min_score, max(congestion_score) AS max_score
+FROM traffic_snapshots WHERE congestion_score IS NOT NULL GROUP BY ALL
+"""
+
 CURRENT_DENSITY_SQL = """
 SELECT density_label, count(*)::BIGINT AS boards
 FROM traffic_snapshots t

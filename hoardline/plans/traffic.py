@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoardline.defaults import DAY_MS, LOCAL_OFFSET_MINUTES, REPORT_NOW
-from hoardline.operators import traffic
+from hoardline.operators import queue, traffic
 from hoardline.sources import load
 
 
@@ -45,3 +45,14 @@ def sampling_plan(spark: SparkSession, root: str, start: int = REPORT_NOW - DAY_
 
 def duplicate_reading_members(spark: SparkSession, root: str) -> DataFrame:
     return traffic.duplicate_reading_members(load(spark, root, "traffic_snapshots"))
+
+
+def congestion_by_hour(spark: SparkSession, root: str, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
+    return traffic.congestion_by_hour(load(spark, root, "traffic_snapshots"), offset_minutes)
+
+
+def sampling_coverage(spark: SparkSession, root: str, start: int = REPORT_NOW - DAY_MS, end: int = REPORT_NOW,
+                      offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
+    """Coverage over [start, end); by default the day before ``REPORT_NOW``."""
+    return traffic.sampling_coverage(load(spark, root, "billboards"), queue.classify_captures(load(spark, root, "captures")),
+                                     start, end, offset_minutes)

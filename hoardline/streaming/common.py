@@ -48,11 +48,9 @@ def run_available(query_builder, checkpoint: str):
 
 def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """Every micro-batch written under ``sink``, with its ``batch_id``."""
-    from pyspark.sql import functions as F
     from pyspark.sql.types import LongType, StructField
 
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    try:
-        return spark.read.schema(full).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], full).withColumn("batch_id", F.col("batch_id"))
+    if not is_directory(spark, sink):  # no micro-batch has run yet
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(sink)

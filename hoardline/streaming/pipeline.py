@@ -60,8 +60,11 @@ def run_capture_intake(spark: SparkSession, source: str, checkpoint: str, sink:
 
 def drain_batch(spark: SparkSession, sink: str, scorer: queue.Scorer, now: int, retention_ms: int):
     """The per-batch step of the drain: score live rows once, write readings, retries and
-    the run's audit row."""
+    the run's audit row.  Rows that failed in the batch before are scored again."""
     def run(batch: DataFrame, batch_id: int) -> None:
+        waiting = _earlier_batches(spark, f"{sink}/retry", batch_id, None)
+        if waiting is not None:
+            batch = batch.unionByName(waiting.where(F.col("batch_id") == batch_id - 1).select(batch.columns))
         rows = batch.persist()
         with arrow_batch_rows(spark, queue.SCORING_BATCH_ROWS):
             scores = queue.score_queue(queue.live_queue(rows, now, retention_ms), scorer).checkpoint()
@@ -78,7 +81,10 @@ def drain_batch(spark: SparkSession, sink: str, scorer: queue.Scorer, now: int,
 
 def run_drain(spark: SparkSession, source: str, checkpoint: str, sink: str, scorer: queue.Scorer, now: int,
               retention_ms: int = QUEUE_RETENTION_MS, files_per_batch: int | None = None) -> DataFrame:
-    """Drain the queue rows available under ``source`` in bounded batches; return outcomes."""
+    """Drain the queue rows available under ``source`` in bounded batches; return each row's latest outcome."""
     stream = file_stream(spark, source, SCHEMAS["pending_snapshots"], files_per_batch)
     run_available(stream.writeStream.foreachBatch(drain_batch(spark, sink, scorer, now, retention_ms)), checkpoint)
-    return spark.read.parquet(f"{sink}/outcomes").drop("batch_id")
+    outcomes = spark.read.parquet(f"{sink}/outcomes")
+    columns = [c for c in outcomes.columns if c != "batch_id"]
+    latest = outcomes.groupBy("pending_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("o"))
+    return latest.select(*[F.col("o")[c].alias(c) for c in columns])
