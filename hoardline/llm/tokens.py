@@ -9,6 +9,7 @@ position within its part plus the totals of the parts before.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,12 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Encoded words kept by a worker; beyond this many it starts over.
+#: Encoded words in each of a worker's two memories, the recent and the older one.
 MEMORY_WORDS = 400_000
 #: New words go to the tokenizer together, this many to a text.
 WORDS_A_TEXT = 2000
 #: Stands between new words in such a text; chunks that hold it are encoded alone.
 _BETWEEN = "\x01"
+#: ASCII letters, then punctuation but for the apostrophe, which can begin an ending of its own.
+#: Other letters can turn into a letter and a mark in lower case, and the mark joins the punctuation.
+_LETTERS_FIRST = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 STRIPE_BYTES = 32 << 20
 INDEX_STRIDE = 1000
 
@@ -30,35 +34,56 @@ def word_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, for a tokenizer that drops white space.
 
     Such a tokenizer encodes the stretches between spaces independently, so each different
-    stretch is encoded once and remembered.
+    stretch is encoded once and remembered.  Where the tokenizer also parts letters from the
+    punctuation after them and ignores case, only new runs of letters are encoded.  A full
+    memory becomes the older one, from which words in use come back.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     encode = lambda texts: [np.array(x.ids, dtype=np.uint32) for x in
                             tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    between = encode([_BETWEEN])[0]
-    known: dict[str, bytes] = {}
+    between, upper, lower, letter, stop = encode([_BETWEEN, "Ab.", "ab.", "ab", "."])
+    parted = np.array_equal(upper, lower) and np.array_equal(lower, np.append(letter, stop))
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
     def learn(words: list[str]) -> None:
         alone = [w for w in words if _BETWEEN in w] if len(between) == 1 else words
-        known.update(zip(alone, (x.tobytes() for x in encode(alone)))) if alone else None
-        plain = [w for w in words if w not in known]
+        recent.update(zip(alone, (x.tobytes() for x in encode(alone)))) if alone else None
+        plain = [w for w in words if w not in recent]
         groups = [plain[i:i + WORDS_A_TEXT] for i in range(0, len(plain), WORDS_A_TEXT)]
         for group, ids in zip(groups, encode([f" {_BETWEEN} ".join(g) for g in groups])):
             cuts = np.flatnonzero(ids == between[0]) * 4
             raw, starts, ends = ids.tobytes(), [0, *(cuts + 4).tolist()], [*cuts.tolist(), 4 * len(ids)]
-            known.update((w, raw[a:b]) for w, a, b in zip(group, starts, ends))
+            recent.update((w, raw[a:b]) for w, a, b in zip(group, starts, ends))
+
+    def remember(words: set[str]) -> None:
+        joined, wanted = {}, set()
+        for word in words:
+            if word in older:
+                recent[word] = older[word]
+            elif parted and (match := _LETTERS_FIRST.fullmatch(word)):
+                letters, marks = match.groups()
+                joined[word] = (letters.lower(), marks)
+                wanted.update(joined[word])
+            else:
+                wanted.add(word)
+        recent.update((w, older[w]) for w in wanted if w in older)
+        if new := wanted.difference(recent):
+            learn(list(new))
+        recent.update((word, recent[letters] + recent[marks]) for word, (letters, marks) in joined.items())
 
     def encoded(text: str) -> np.ndarray:
+        nonlocal recent, older
         words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(known)
+        new = set(words).difference(recent)
         if new:
-            if len(known) > MEMORY_WORDS:
-                known.clear()
+            if len(recent) > MEMORY_WORDS:
+                recent, older = {}, recent
                 new = set(words)
-            learn(list(new))
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.uint32)
+            remember(new)
+        return np.frombuffer(b"".join(map(recent.__getitem__, words)), dtype=np.uint32)
 
     return encoded
 
