@@ -8,10 +8,13 @@ windows without a limit are avoided.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoardline.defaults import (
+    DAY_MS,
     DEFAULT_PEAK_HOURS,
     HISTORY_ROWS,
     INSIGHT_DIGEST_ROWS,
@@ -122,14 +125,22 @@ def insights_due(listings: DataFrame, snapshots: DataFrame, now: int = REPORT_NO
                  new_readings: int = INSIGHT_NEW_READINGS) -> DataFrame:
     """Boards whose written insight is stale by age or by new readings, with enough history.
 
-    A board never refreshed counts as refreshed at time 0.
+    A board never refreshed counts as refreshed at time 0.  Readings are counted per board
+    and day before they meet boards, so a board with very many readings stays small; only
+    readings of the day of the last refresh are compared with its exact time.
     """
+    day = lambda time: F.floor(F.col(time) / DAY_MS)
     last = listings.select(F.col("id").alias("billboard_id"),
                            F.coalesce(F.col("ai_insights_updated_at"), F.lit(0)).alias("last_refresh"))
-    counted = (snapshots.select("billboard_id", "captured_at").join(last, "billboard_id")
-               .groupBy("billboard_id", "last_refresh")
-               .agg(F.count(F.lit(1)).alias("total_readings"),
-                    F.count_if(F.col("captured_at") > F.col("last_refresh")).alias("new_readings")))
+    readings = snapshots.select("billboard_id", "captured_at", day("captured_at").alias("_day"))
+    board = ["billboard_id", "last_refresh"]
+    whole_days = (readings.groupBy("billboard_id", "_day").agg(F.count(F.lit(1)).alias("_n")).join(last, "billboard_id")
+                  .groupBy(*board).agg(F.sum("_n").alias("total_readings"),
+                                       F.sum(F.when(F.col("_day") > day("last_refresh"), F.col("_n"))).alias("_later")))
+    same_day = (readings.join(last.withColumn("_day", day("last_refresh")), ["billboard_id", "_day"])
+                .where(F.col("captured_at") > F.col("last_refresh")).groupBy(*board).agg(F.count(F.lit(1)).alias("_same")))
+    counted = whole_days.join(same_day, board, "left").withColumn(
+        "new_readings", F.coalesce("_later", F.lit(0)) + F.coalesce("_same", F.lit(0)))
     by_age = F.lit(now) - F.col("last_refresh") > max_age_ms
     by_volume = F.col("new_readings") >= new_readings
     return (counted.select("billboard_id", "last_refresh", "total_readings", "new_readings",
@@ -174,11 +185,13 @@ def duplicate_reading_members(snapshots: DataFrame) -> DataFrame:
 
     This form never gathers a group into one row, so it suits very large groups of copies.
     """
-    w = Window.partitionBy(*READING_KEY)
-    keep = F.min_by("id", F.struct("created_at", "id")).over(w)
-    return (snapshots.select("id", *READING_KEY, keep.alias("keep_id"))
-            .where(F.col("id") != F.col("keep_id"))
-            .select(F.col("id").alias("drop_id"), "keep_id", "billboard_id", "captured_at"))
+    groups = (snapshots.groupBy(*READING_KEY)
+              .agg(F.count(F.lit(1)).alias("copies"), F.min_by("id", F.struct("created_at", "id")).alias("keep_id"))
+              .where(F.col("copies") >= 2))
+    same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in READING_KEY])
+    return (snapshots.alias("r").join(groups.alias("g"), same)
+            .where(F.col("r.id") != F.col("g.keep_id"))
+            .select(F.col("r.id").alias("drop_id"), "g.keep_id", "r.billboard_id", "r.captured_at"))
 
 
 def peak_hours(raw: Column) -> Column:
