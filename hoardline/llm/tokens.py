@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,13 +31,15 @@ STRIPE_BYTES = 32 << 20
 INDEX_STRIDE = 1000
 
 
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, for a tokenizer that drops white space.
 
     Such a tokenizer encodes the stretches between spaces independently, so each different
     stretch is encoded once and remembered.  Where the tokenizer also parts letters from the
     punctuation after them and ignores case, only new runs of letters are encoded.  A full
-    memory becomes the older one, from which words in use come back.
+    memory becomes the older one, from which words in use come back.  The encoder stays with
+    the process, so that a worker's next task starts with the words of the last.
     """
     from tokenizers import Tokenizer
 

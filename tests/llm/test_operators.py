@@ -45,6 +45,7 @@ def test_remembered_words_encode_like_whole_texts(monkeypatch):
     from tokenizers import Tokenizer
 
     monkeypatch.setattr(tokens, "MEMORY_WORDS", 4)
+    tokens.word_encoder.cache_clear()
     encoder, tokenizer = tokens.word_encoder(queries.tokenizer_path()), Tokenizer.from_file(queries.tokenizer_path())
     texts = ["Word, word. WORD... don't dogs' x_y a.b", "\u0130. I\u0307. \u00c9t\u00e9. \u03a3\u0391\u03a3! b\u2260", "", "word, again (word)",
              "<|endoftext|> end<|endoftext|> end<|", "\x01 a\x01. b", "one two three four five six. Word, one"]
