@@ -10,6 +10,7 @@ position within its part plus the totals of the parts before.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,9 +25,10 @@ MEMORY_WORDS = 400_000
 WORDS_A_TEXT = 2000
 #: Stands between new words in such a text; chunks that hold it are encoded alone.
 _BETWEEN = "\x01"
-#: ASCII letters, then punctuation but for the apostrophe, which can begin an ending of its own.
-#: Other letters can turn into a letter and a mark in lower case, and the mark joins the punctuation.
-_LETTERS_FIRST = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+#: Latin letters, then punctuation but for the apostrophe, which can begin an ending of its own.
+#: Letters beyond these can turn into a letter and a mark in lower case, and the mark joins the punctuation.
+_ACCENTED = "À-ÖØ-öø-ÿ"
+_LETTERS_FIRST = re.compile(rf"([A-Za-z{_ACCENTED}]+)([!-&(-/:-@\[-`{{-~]*)")
 STRIPE_BYTES = 32 << 20
 INDEX_STRIDE = 1000
 
@@ -41,13 +43,22 @@ def word_encoder(path: str) -> Callable[[str], np.ndarray]:
     memory becomes the older one, from which words in use come back.  The encoder stays with
     the process, so that a worker's next task starts with the words of the last.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     encode = lambda texts: [np.array(x.ids, dtype=np.uint32) for x in
                             tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    between, upper, lower, letter, stop = encode([_BETWEEN, "Ab.", "ab.", "ab", "."])
-    parted = np.array_equal(upper, lower) and np.array_equal(lower, np.append(letter, stop))
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spelled = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+    model = tokenizer.model
+
+    def encode_letters(run: str) -> bytes:
+        """Ids of lower-case letters, straight from the model: they need no cleaning and no splitting."""
+        written = run if run.isascii() else run.translate(spelled)
+        return array("I", [x.id for x in model.tokenize(written)]).tobytes()
+
+    between, upper, lower, stop = encode([_BETWEEN, "ABÉ.", "abé.", "."])
+    parted = upper.tobytes() == lower.tobytes() == encode_letters("abé") + stop.tobytes()
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
 
@@ -62,16 +73,18 @@ def word_encoder(path: str) -> Callable[[str], np.ndarray]:
             recent.update((w, raw[a:b]) for w, a, b in zip(group, starts, ends))
 
     def remember(words: set[str]) -> None:
-        joined, wanted = {}, set()
+        joined, runs, wanted = {}, set(), set()
         for word in words:
             if word in older:
                 recent[word] = older[word]
             elif parted and (match := _LETTERS_FIRST.fullmatch(word)):
                 letters, marks = match.groups()
-                joined[word] = (letters.lower(), marks)
-                wanted.update(joined[word])
+                joined[word] = (letters := letters.lower(), marks)
+                runs.add(letters)
+                wanted.add(marks)
             else:
                 wanted.add(word)
+        recent.update((w, older[w] if w in older else encode_letters(w)) for w in runs.difference(recent))
         recent.update((w, older[w]) for w in wanted if w in older)
         if new := wanted.difference(recent):
             learn(list(new))

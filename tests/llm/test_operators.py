@@ -48,7 +48,8 @@ def test_remembered_words_encode_like_whole_texts(monkeypatch):
     tokens.word_encoder.cache_clear()
     encoder, tokenizer = tokens.word_encoder(queries.tokenizer_path()), Tokenizer.from_file(queries.tokenizer_path())
     texts = ["Word, word. WORD... don't dogs' x_y a.b", "\u0130. I\u0307. \u00c9t\u00e9. \u03a3\u0391\u03a3! b\u2260", "", "word, again (word)",
-             "<|endoftext|> end<|endoftext|> end<|", "\x01 a\x01. b", "one two three four five six. Word, one"]
+             "<|endoftext|> end<|endoftext|> end<|", "\x01 a\x01. b", "one two three four five six. Word, one",
+             " ".join(f"{chr(c)} x{chr(c)}Y. {chr(c)}\u0301!" for c in range(0xA0, 0x180)), "STRASSE straße. ÀÉÎÕÜ,"]
     for text in texts + texts[::-1]:
         assert encoder(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
