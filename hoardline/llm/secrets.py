@@ -36,7 +36,7 @@ ASSIGN = Part("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x2
 ACCESS = Part("access", r"AKIA[A-Z0-9]+", 20, 0, ("akia",))
 HEX = Part("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", 24)
 BASE = (ASSIGN, ACCESS, HEX)
-KEY = Part("key", r"(?<![A-Za-z0-9+/=])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])"
+KEY = Part("key", r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])"
                   r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 40, beside=("access",))
 ENDPOINT = Part("endpoint", r"(?:https?|s3|ftp|jdbc:[a-z]+)://[^\s\"'<>]+", 8, 0, ("://",), ("access", "assign"))
 WEAK = (KEY, ENDPOINT)

@@ -100,6 +100,14 @@ def test_secrets_and_linked_parts(spark):
     assert got[5] == ("access:0:20", "access:0:20")
 
 
+def test_both_halves_of_an_env_file_pair_are_found(spark):
+    # Made-up credentials.
+    access, key = "AKIA" + "Z9" * 8, "aB3" + "xY7+" * 9 + "q"
+    text = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    found = secrets.scan_secrets(documents(spark, [text])).select(secrets.written("spans")).first()[0]
+    assert found == f"access:18:38,key:{text.index(key)}:{text.index(key) + 40}"
+
+
 def test_secrets_match_a_plain_scan(spark):
     rng = random.Random(8)
     bits = ["token", "secret", "API_key", "=", ":", " ", "'", '"', "abc", "AKIA", "Q7" * 9, "0a" * 13, "beef", "é", "\n", "=="]
