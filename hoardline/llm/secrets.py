@@ -87,13 +87,15 @@ def _spans(found: DataFrame, column: str, parts: tuple[Part, ...]) -> DataFrame:
 def linked_parts(weak: DataFrame, strong: DataFrame, parts: tuple[Part, ...] = WEAK, reach: int = REACH) -> DataFrame:
     """Weak spans with a complementary span of the same text at most ``reach`` away.
 
-    Both sides are dealt into stretches of ``reach`` code points, so the interval join is
-    an equality join on text and stretch however long a text is.
+    Both sides are dealt into all stretches of ``reach`` code points that they touch, the weak
+    ones with their surroundings, so the interval join is an equality join on text and stretch
+    however long a text is.
     """
     near = (weak.withColumn("_cell", F.explode(F.sequence(F.floor((F.col("start") - reach) / reach),
                                                           F.floor((F.col("end") + reach) / reach)))))
     others = strong.select(F.col("_row").alias("_r"), F.col("kind").alias("_k"), F.col("start").alias("_s"),
-                           F.col("end").alias("_e"), F.floor(F.col("start") / reach).alias("_c"))
+                           F.col("end").alias("_e"),
+                           F.explode(F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))).alias("_c"))
     fits = F.lit(False)
     for p in parts:
         fits = fits | ((F.col("kind") == p.kind) & F.col("_k").isin(*p.beside))

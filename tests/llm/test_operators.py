@@ -108,6 +108,22 @@ def test_both_halves_of_an_env_file_pair_are_found(spark):
     assert found == f"access:18:38,key:{text.index(key)}:{text.index(key) + 40}"
 
 
+def test_links_match_all_pairs_of_spans(spark):
+    rng = random.Random(11)
+
+    def spans(kinds, lengths):
+        return [(row, rng.choice(kinds), at, at + rng.choice(lengths)) for row in range(150) for at in [rng.randrange(2500)]]
+
+    weak, strong = spans(["key", "endpoint"], [8, 40, 900]), spans(["access", "assign", "hex"], [20, 700, 1500])
+    weak += [(900, "key", 900, 940), (901, "endpoint", 710, 730)]
+    strong += [(900, "access", 585, 605), (901, "assign", 0, 706)]
+    beside = {p.kind: p.beside for p in secrets.WEAK}
+    want = {w for w in weak for s in strong if w[0] == s[0] and s[1] in beside[w[1]] and s[2] <= w[3] + 300 and s[3] >= w[2] - 300}
+    schema = "_row bigint, kind string, start bigint, end bigint"
+    found = secrets.linked_parts(spark.createDataFrame(weak, schema), spark.createDataFrame(strong, schema)).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 30
+
+
 def test_secrets_match_a_plain_scan(spark):
     rng = random.Random(8)
     bits = ["token", "secret", "API_key", "=", ":", " ", "'", '"', "abc", "AKIA", "Q7" * 9, "0a" * 13, "beef", "é", "\n", "=="]
