@@ -3,7 +3,8 @@
 A page becomes a list of blocks, each the text between two block-level tags.  A small
 decision tree keeps or drops a block by its number of words and the share of them inside
 links, the same two figures of its neighbours, and where it stands: inside a part that
-its tag or class marks as page furniture, and inside the page's article element.
+its tag or class marks as page furniture, and inside the page's article element.  A form or
+layout element around the main article, or around most of a page, is no furniture itself.
 
 The tree is trained on the labelled blocks below each time a job starts; it takes
 milliseconds.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,8 +69,9 @@ LABELLED_BLOCKS = """
 12 0.7 60 0.0 9 0.8 0 0.5 0
 """
 
-# Elements whose content is never text of the page.
-_SILENT = "script style noscript template svg iframe object canvas head title textarea select math".split()
+# Elements whose content is never text of the page.  A head is not among them: its end tag may
+# be missing, and all that it can hold is silent or void.
+_SILENT = "script style noscript template svg iframe object canvas title textarea select math".split()
 # Elements that hold page furniture, apart from a header inside the article.
 _FURNITURE = set("nav header footer aside form button dialog menu fieldset".split())
 # Words in a class, id or role that mark page furniture.
@@ -76,6 +79,10 @@ _MARKS = set("""ad ads advert adverts advertisement advertising banner breadcrum
 cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice notices popup promo
 promoted related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar
 widget complementary contentinfo alert discussion reactions""".split())
+# Furniture that can hold articles or long texts other than the page's own.
+_APART = set("nav header footer aside button dialog menu".split())
+_APART_MARKS = set("""ad ads advert adverts advertisement advertising comment comments consent cookie cookies discussion
+disqus modal popup promo promoted reactions related replies reply respond sponsor sponsored""".split())
 # Elements that do not end a text block.
 _INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark output q ruby
 rt rp s samp small span strike strong sub sup time tt u var wbr input picture source audio video""".split())
@@ -91,29 +98,55 @@ _MARKED = re.compile(r"""(?:\A|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"
 _HIDDEN = re.compile(r"(?:\A|\s)hidden(?:\s|=|/|\Z)|display\s*:\s*none", re.I)
 
 
+def _marks(attrs: str) -> set[str]:
+    return {w for value in _MARKED.findall(attrs) for w in re.split(r"[^a-z]+", value.lower())}
+
+
 def _is_furniture(name: str, attrs: str, in_article: bool) -> bool:
     if name in _FURNITURE and not (name == "header" and in_article):
         return True
     if not attrs or "=" not in attrs and "hidden" not in attrs.lower():
         return False
-    if name in ("body", "html", "main", "article"):
+    if name in ("head", "body", "html", "main", "article"):
         return False
-    marks = {w for value in _MARKED.findall(attrs) for w in re.split(r"[^a-z]+", value.lower())}
-    return not marks.isdisjoint(_MARKS) or bool(_HIDDEN.search(attrs))
+    return not _marks(attrs).isdisjoint(_MARKS) or bool(_HIDDEN.search(attrs))
+
+
+def _wrappers(blocks: list[tuple[str, int, int, tuple[int, ...], int]], articles: list[tuple[tuple[int, ...], bool]],
+              furniture: list[tuple[str, bool]]) -> set[int]:
+    """Furniture elements that wrap the page's main article, or most of a page without one.
+
+    The main article has the most words that no furniture inside it holds, and more than
+    the text outside articles and furniture.
+    """
+    words, direct, holders = Counter(), Counter(), set()
+    for _, n, _, around, article in blocks:
+        direct[around] += n
+        holders.update(a for a, b in zip(around, around[1:]) if furniture[b][0] != "button")
+        if around == articles[article][0] and articles[article][1]:
+            words[article] += n
+    main = max(words, key=words.get, default=0)
+    if main:
+        return set(articles[main][0])
+    around, most = max(direct.items(), key=lambda d: d[1])
+    wide = around and around[-1] in holders and all(furniture[f][1] for f in around) and 2 * most > direct.total()
+    return set(around) if wide else set()
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     """Blocks of a page in order: text, words, words in links, furniture (0/1), inside the article (0/1)."""
     blocks, parts, linked = [], [], []
-    stack: list[tuple[str, bool, bool]] = []  # name, furniture, article
-    furniture = article = link = False
+    stack: list[tuple[str, tuple[int, ...], int]] = []  # name, numbers of the furniture around, number of the article
+    furniture: list[tuple[str, bool]] = []  # name, whether it can wrap the page's own text
+    articles: list[tuple[tuple[int, ...], bool]] = [((), True)]  # furniture around, whether it can be the main one
+    around, article, link = (), 0, False
 
     def close_block() -> None:
         if parts:
             words = html.unescape("".join(parts)).split()
             if words:
                 inside = min(len(words), len(html.unescape(" ".join(linked)).split()))
-                blocks.append((" ".join(words), len(words), inside, int(furniture), int(article)))
+                blocks.append((" ".join(words), len(words), inside, around, article))
             parts.clear()
             linked.clear()
 
@@ -134,7 +167,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
                 parts.append(" ")
             if name in _VOID or not tag["close"] and not tag["attrs"]:
                 continue
-            if not tag["close"] and not _is_furniture(name, tag["attrs"], article):
+            if not tag["close"] and not _is_furniture(name, tag["attrs"], article > 0):
                 continue
             if tag["close"] and not any(name == s[0] for s in stack):
                 continue
@@ -148,14 +181,21 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
         else:
             if stack and name in _ITEMS and stack[-1][0] == name or stack and stack[-1][0] == "p" and name not in _INLINE:
                 stack.pop()
-            furniture, article = stack[-1][1:] if stack else (False, False)
-            stack.append((name, furniture or _is_furniture(name, tag["attrs"], article), article or name in ("article", "main")))
-        furniture, article = stack[-1][1:] if stack else (False, False)
+            around, article = stack[-1][1:] if stack else ((), 0)
+            if _is_furniture(name, tag["attrs"], article > 0):
+                around += (len(furniture),)
+                furniture.append((name, name not in _APART and _marks(tag["attrs"]).isdisjoint(_APART_MARKS)))
+            elif name in ("article", "main"):
+                article = len(articles)
+                articles.append((around, name == "main" or all(furniture[f][1] for f in around)))
+            stack.append((name, around, article))
+        around, article = stack[-1][1:] if stack else ((), 0)
         link = link and name in _INLINE
     if at < len(page):
         parts.append(page[at:])
     close_block()
-    return blocks
+    wrappers = _wrappers(blocks, articles, furniture) if furniture and blocks else set()
+    return [(text, n, inside, int(not wrappers.issuperset(around)), int(article > 0)) for text, n, inside, around, article in blocks]
 
 
 def block_features(blocks: list[tuple[str, int, int, int, int]]) -> np.ndarray:

@@ -100,6 +100,31 @@ def test_secrets_and_linked_parts(spark):
     assert got[5] == ("access:0:20", "access:0:20")
 
 
+# Made-up pages; each holds the same story.
+STORY = "<h1>Bridge reopens</h1><p>" + "The old bridge carries traffic again after a year of work. " * 4 + "</p>"
+ASIDE = '<div class="sidebar"><p>Most read this week in the region and beyond.</p></div>'
+REPLIES = '<div id="comments"><article class="comment"><p>' + "I never liked that bridge and say so. " * 12 + "</p></article></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><form id="all" action="/"><nav><a href="/">Home</a></nav><article>{STORY}</article>{ASIDE}{REPLIES}</form></body>',
+    f'<body><form id="all" action="/"><nav><a href="/">Home</a></nav><div id="content">{STORY}</div>{ASIDE}</form><p></p></body>',
+    f'<body><div class="content-sidebar-wrap"><main class="content"><article>{STORY}</article>{REPLIES}</main>{ASIDE}</div></body>',
+    f'<body><div class="content-sidebar-wrap"><div id="content">{STORY}</div>{ASIDE}</div></body>',
+    f'<html><head><meta charset=utf-8><title>Bridge</title><script>x="<p>no</p>"</script><body><article>{STORY}</article>{ASIDE}</body>',
+    f'<head><link rel=icon href=i><style>p {{}}</style><article>{STORY}</article>{ASIDE}',
+    f'<body><article>{STORY}</article>{ASIDE}{REPLIES}</body>',
+    f'<body><div class="post">{STORY}</div>{ASIDE}{REPLIES}</body>'])
+def test_the_story_is_found_in_any_wrapper(page):
+    found = pages.main_text(page, pages.trained_tree())
+    assert found.split("\n") == ["Bridge reopens", " ".join(["The old bridge carries traffic again after a year of work."] * 4)]
+
+
+def test_furniture_alone_gives_no_text():
+    for page in ("<form>Search the site <button>Go</button></form>", REPLIES, ASIDE, "<nav>x</nav><footer>y</footer>"):
+        assert pages.main_text(page, pages.trained_tree()) == ""
+
+
 def test_both_halves_of_an_env_file_pair_are_found(spark):
     # Made-up credentials.
     access, key = "AKIA" + "Z9" * 8, "aB3" + "xY7+" * 9 + "q"
