@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoardline.defaults import DAY_MS, LOCAL_OFFSET_MINUTES, REPORT_NOW
 from hoardline.operators import queue, traffic
@@ -51,8 +52,12 @@ def congestion_by_hour(spark: SparkSession, root: str, offset_minutes: int = LOC
     return traffic.congestion_by_hour(load(spark, root, "traffic_snapshots"), offset_minutes)
 
 
-def sampling_coverage(spark: SparkSession, root: str, start: int = REPORT_NOW - DAY_MS, end: int = REPORT_NOW,
+def sampling_coverage(spark: SparkSession, root: str, start: int | None = None, end: int | None = None,
                       offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
-    """Coverage over [start, end); by default the day before ``REPORT_NOW``."""
-    return traffic.sampling_coverage(load(spark, root, "billboards"), queue.classify_captures(load(spark, root, "captures")),
-                                     start, end, offset_minutes)
+    """Coverage over [start, end); by default from the first to the last tick of the captures."""
+    captures = load(spark, root, "captures")
+    if start is None or end is None:
+        first, last = captures.agg(F.min("tick_at"), F.max("tick_at")).first()
+        start = (first or 0) if start is None else start
+        end = (start if last is None else last + 1) if end is None else end
+    return traffic.sampling_coverage(load(spark, root, "billboards"), queue.classify_captures(captures), start, end, offset_minutes)

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from hoardline.operators.traffic import CONGESTION_BY_HOUR_SQL
 from hoardline.plans import traffic
+from hoardline.sources import load
 from tests.compare import assert_same
 
 
@@ -17,3 +18,10 @@ def test_every_wanted_capture_is_queued_blocked_or_missed(spark, sf001):
     totals = found.agg(F.sum("wanted"), F.sum(F.col("queued") + F.col("blocked") + F.col("missed")), F.sum("queued")).first()
     assert totals[0] == totals[1] == traffic.sampling_plan(spark, sf001, **span).count()
     assert totals[2] > 0
+
+
+def test_coverage_spans_all_captures_by_default(spark, sf001):
+    local = F.to_date(F.timestamp_millis(F.col("tick_at") + 330 * 60_000))
+    first, last = load(spark, sf001, "captures").agg(F.min(local), F.max(local)).first()
+    found = traffic.sampling_coverage(spark, sf001).agg(F.min("day"), F.max("day"), F.countDistinct("day")).first()
+    assert tuple(found) == (first, last, (last - first).days + 1)
