@@ -240,6 +240,29 @@ def test_leaks_are_found_reworded_and_whole(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(3, 0), (17, 1), (40, 2)}
 
 
+def test_short_and_reworded_leaks_are_found_in_many_texts(spark):
+    rng = random.Random(14)
+    texts = [words(rng, 80) for _ in range(4000)]
+    lengths, items, planted = (5, 8, 15, 40), [], {}
+    for i in range(120):
+        length = lengths[i % 4]
+        question, answer = words(rng, length), words(rng, 2)
+        items.append((i, question, answer))
+        for kept in (0.6, 0.8, 1.0):
+            w, leak, doc = texts[len(planted)].split(), question.split(), len(planted)
+            for place in rng.sample(range(length), int(length * (1 - kept) + 1e-9)):
+                leak[place] = words(rng, 1)
+            at = rng.randrange(len(w))
+            texts[doc] = " ".join(w[:at] + leak + answer.split() + w[at:])
+            planted[doc, i] = length
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string, answer string")
+    found = {(r["doc_id"], r["item_id"]) for r in
+             decontamination.find_leaks(documents(spark, texts).repartition(4), benchmark, answer="answer").collect()}
+    for length in lengths:
+        leaks = {pair for pair, n in planted.items() if n == length}
+        assert len(leaks & found) >= 0.9 * len(leaks), length
+
+
 def test_common_words_in_order_match_the_table():
     rng = random.Random(1)
     for _ in range(50):
