@@ -32,11 +32,11 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, 36 bands of 7 coordinates miss one pair in 5,000.
 BANDS, BAND_ROWS = 36, 7
 COORDINATES = BANDS * BAND_ROWS
-#: Two bits of every coordinate make a sketch of eight longs; its estimate falls this far short in one case of a thousand.
+#: Two bits of every coordinate make a sketch of eight longs; its estimate falls this far short in one case of 11,000.
 SKETCH_LONGS = 8
-SKETCH_SLACK = 0.09
+SKETCH_SLACK = 0.12
 #: Times that texts are compared with pivots before the rest is paired, and pivots tried each time.
-PIVOT_PASSES, PIVOTS_TRIED = 2, 4
+PIVOT_PASSES, PIVOTS_TRIED = 3, 4
 #: Pairs of texts sent to Python at once.
 PAIR_BATCH = 256
 

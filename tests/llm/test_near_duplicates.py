@@ -1,6 +1,8 @@
+import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from hoardline.llm import near_duplicates
 from hoardline.llm.components import connected_components
@@ -63,3 +65,16 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
+
+
+def test_sketches_lose_fewer_links_than_bands(spark):
+    n = near_duplicates.COORDINATES
+    plain = near_duplicates._sketch(np.zeros(n, np.uint32)).tolist()
+    pairs = [(k, plain, near_duplicates._sketch((np.arange(n) < k).astype(np.uint32)).tolist()) for k in range(n + 1)]
+    table = spark.createDataFrame(pairs, "k int, x array<bigint>, y array<bigint>").select(
+        "k", F.struct(F.col("x").alias("sketch")).alias("p"), F.struct(F.col("y").alias("sketch")).alias("q"))
+    most = table.where(near_duplicates._may_link("p", "q")).agg(F.max("k")).first()[0]
+    # Two texts at the least similarity differ in a fifth of the coordinates, and three in four of these show in two bits.
+    differ = 0.75 * (1 - near_duplicates.SIMILARITY)
+    lost = sum(math.comb(n, k) * differ ** k * (1 - differ) ** (n - k) for k in range(most + 1, n + 1))
+    assert lost < (1 - near_duplicates.SIMILARITY ** near_duplicates.BAND_ROWS) ** near_duplicates.BANDS
