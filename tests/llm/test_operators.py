@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hoardline.llm import (decontamination, languages, mixing, pages, queries, secrets, sharding, tokens, topk, toxicity)
@@ -263,6 +264,16 @@ def test_short_and_reworded_leaks_are_found_in_many_texts(spark):
         assert len(leaks & found) >= 0.9 * len(leaks), length
 
 
+def test_the_space_is_fitted_without_narrowing_the_scan(spark, tmp_path):
+    def noted(batches):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        yield from batches
+
+    texts = documents(spark, [words(random.Random(i), 40) for i in range(64)]).selectExpr("text as _text").repartition(9)
+    decontamination.fit_space(texts.mapInPandas(noted, "_text string"), [], np.ones(decontamination.TERMS))
+    assert len(list(tmp_path.iterdir())) == 9
+
+
 def test_common_words_in_order_match_the_table():
     rng = random.Random(1)
     for _ in range(50):
