@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoardline.llm import decontamination, languages, mixing, near_duplicates, pages, secrets, sharding, tokens, topk, toxicity
+from hoardline.llm import decontamination, languages, mixing, near_duplicates, pages, periodic_runs, secrets, sharding
+from hoardline.llm import repeated_passages, source_divergence, tokens, topk, toxicity
 from hoardline.llm.common import held_out, read_table
 from hoardline.session import work_dir
 
@@ -117,3 +118,28 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, with the share of its words found in order."""
     return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its most repeated run, and digests of all runs and of the collapsed text."""
+    repeats = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    order = lambda a, b: F.when(repeats(a, b) != 0, F.signum(repeats(a, b))).when(
+        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).withColumn("top", F.get(F.array_sort("runs", order), F.lit(0)))
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+                        F.floor(F.expr("1000 * top.length div top.period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language by their words, and the words that set each source apart."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of what is left."""
+    found = repeated_passages.drop_repeated_passages(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
