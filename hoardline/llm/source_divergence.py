@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,37 +32,37 @@ BLOCK_TERMS, BLOCK_SOURCES = 64, 32
 _TERMS = bytes(ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of every term by language and source."""
-    def rows() -> pd.DataFrame:
-        parts = [pd.DataFrame({"term": list(n), "n": list(n.values()), "docs": [docs[t] for t in n]})
-                 .assign(lang=lang, source=source) for (lang, source), (n, docs) in seen.items()]
-        return pd.concat(parts).assign(term=lambda x: x["term"].str.decode("utf-8"))
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, docs) in seen.items():
+            columns = (([lang] * len(n), pa.string()), ([source] * len(n), pa.string()), (n, pa.binary()),
+                       (n.values(), pa.int64()), (map(docs.__getitem__, n), pa.int64()))
+            yield pa.record_batch([pa.array(*c) for c in columns], names=["lang", "source", "term", "n", "docs"])
+        seen.clear()
 
     seen: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
     held = 0
     for batch in batches:
-        for group, text in zip(zip(batch["lang"], batch["source"]), batch["text"]):
+        for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
             terms = text.encode().translate(_TERMS).split()
-            n, docs = seen[group]
-            before = len(n)
+            n, docs = seen[lang, source]
+            held -= len(n)
             n.update(terms)
             docs.update(set(terms))
-            held += len(n) - before
+            held += len(n)
             if held > TERMS_HELD:
-                yield rows()
-                seen.clear()
+                yield from rows()
                 held = 0
-    if held:
-        yield rows()
+    yield from rows() if held else ()
 
 
 def kept_terms(docs: DataFrame) -> DataFrame:
     """``lang``, ``term`` and its ``counts`` by source, for terms in enough documents of the language, checkpointed."""
-    return (docs.mapInPandas(_counted, "term string, n bigint, docs bigint, lang string, source string")
+    return (docs.mapInArrow(_counted, "lang string, source string, term binary, n bigint, docs bigint")
             .repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
-            .where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs").checkpoint())
+            .where(F.col("docs") >= LEAST_DOCUMENTS).select("lang", F.decode("term", "UTF-8").alias("term"), "counts").checkpoint())
 
 
 def share(count, total, div: Callable = operator.floordiv):
