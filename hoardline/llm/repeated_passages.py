@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from hoardline.llm.shingles import mix
 #: Bytes that a repeated passage has at least, and of the strings that anchors are chosen from.
 LENGTH, ANCHOR = 50, 16
 #: Suffixes are sorted by words of eight bytes up to this depth, and by tries beyond.
-SHALLOW = 24
+SHALLOW = 16
 #: Bytes of text that a task works on at once; longer texts are taken in parts.
 BLOCK_BYTES = 3 << 20
 #: Groups of anchors or pieces for each shuffle partition.
@@ -62,14 +63,10 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(breaks) + 1))
 
 
-def _members(new: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest unit of each group and the group of each member; a group begins where ``new`` holds."""
-    group = np.cumsum(new) - 1
-    return np.minimum.reduceat(units, np.flatnonzero(new)), group
-
-
 def _several(new: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """Whether each member's group holds more than one unit."""
+    """Whether each member's group holds more than one unit; a group begins where ``new`` holds."""
+    if not len(units):
+        return np.zeros(0, bool)
     first = np.flatnonzero(new)
     return (np.minimum.reduceat(units, first) != np.maximum.reduceat(units, first))[np.cumsum(new) - 1]
 
@@ -80,47 +77,47 @@ def repeats(words: np.ndarray, places: np.ndarray, units: np.ndarray) -> np.ndar
     Groups of one unit leave the sort as soon as they show.
     """
     found = np.zeros(len(places), bool)
-    at, group = np.arange(len(places)), np.zeros(len(places), np.int64)
-    for depth in range(0, SHALLOW, 8):
-        symbol = words[places[at] + depth]
-        order = np.lexsort((symbol, group)) if depth else np.argsort(symbol)
-        at, group, symbol = at[order], group[order], symbol[order]
-        new = np.ones(len(at), bool)
-        new[1:] = (group[1:] != group[:-1]) | (symbol[1:] != symbol[:-1])
-        if not len(at):
-            return found
-        keep = _several(new, units[at])
-        at, group = at[keep], np.cumsum(new)[keep]
+    at, group, depth = np.arange(len(places)), np.zeros(len(places), np.uint64), 0
+    while depth < SHALLOW and len(at):
+        # Group, next bytes and number of each member share one machine word, which sorts fastest.
+        low, high = len(at).bit_length(), int(group[-1]).bit_length()
+        taken = min(7, (64 - low - high) // 8)
+        symbol = words[places[at] + depth] >> np.uint64(64 - 8 * taken)
+        key = (group << np.uint64(8 * taken) | symbol) << np.uint64(low) | np.arange(len(at), dtype=np.uint64)
+        key.sort()
+        at = at[(key & np.uint64((1 << low) - 1)).astype(np.int64)]
+        at, group = _open_groups(key >> np.uint64(low), at, units)
+        depth += taken
     while len(at):
         # A group's branching place is the first one at which any member differs from its first member.
-        new = np.ones(len(at), bool)
-        new[1:] = group[1:] != group[:-1]
-        first, member = np.flatnonzero(new), np.cumsum(new) - 1
-        branch = np.minimum.reduceat(_common(words, places[at], places[at[first]][member]), first)[member]
+        first = np.flatnonzero(np.diff(group, prepend=group[0] + np.uint64(1)))
+        member = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
+        branch = np.minimum.reduceat(_common(words, places[at], places[at[first]][member], depth), first)[member]
         leaf = branch >= LENGTH
-        if leaf.any():
-            least, own = _members(new[leaf], units[at[leaf]])
-            found[at[leaf]] = units[at[leaf]] > least[own]
-        at, group, branch = at[~leaf], group[~leaf], branch[~leaf]
-        if not len(at):
-            break
-        symbol = words[places[at] + branch] >> np.uint64(56)
-        order = np.lexsort((symbol, group))
-        at, group, symbol = at[order], group[order], symbol[order]
-        new = np.ones(len(at), bool)
-        new[1:] = (group[1:] != group[:-1]) | (symbol[1:] != symbol[:-1])
-        keep = _several(new, units[at])
-        at, group = at[keep], np.cumsum(new)[keep]
+        found[at[leaf]] = units[at[leaf]] > np.minimum.reduceat(units[at], first)[member[leaf]]
+        at, member, branch = at[~leaf], member[~leaf].astype(np.uint64), branch[~leaf]
+        key = member << np.uint64(8) | words[places[at] + branch] >> np.uint64(56)
+        order = np.argsort(key)
+        at, group = _open_groups(key[order], at[order], units)
     return found
 
 
-def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes the passages at ``a`` and ``b`` have in common, which is at least ``SHALLOW``."""
-    same, going = np.full(len(a), SHALLOW), np.arange(len(a))
-    for depth in range(SHALLOW, LENGTH, 8):
+def _open_groups(keys: np.ndarray, at: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Members of the groups of equal sorted ``keys`` that hold several units, and their groups' numbers."""
+    new = np.ones(len(at), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    keep = _several(new, units[at])
+    return at[keep], (np.cumsum(new[keep]) - 1).astype(np.uint64)
+
+
+def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+    """How many bytes the passages at ``a`` and ``b`` have in common, which is at least ``depth``."""
+    same, going = np.full(len(a), LENGTH), np.arange(len(a))
+    for depth in range(depth, LENGTH, 8):
         differ = words[a[going] + depth] ^ words[b[going] + depth]
-        same[going] = depth + sum((differ < np.uint64(1 << 8 * i)).astype(np.int64) for i in range(8))
-        going = going[differ == 0]
+        ended = differ > 0
+        same[going[ended]] = depth + sum((differ[ended] < np.uint64(1 << 8 * i)).astype(np.int64) for i in range(1, 8))
+        going = going[~ended]
     return same
 
 
@@ -196,6 +193,7 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
 def _repeated(texts: DataFrame, buckets: int) -> DataFrame:
     """``unit``, ``sum`` (its text's checksum), ``start`` and ``count`` of consecutive passages that begin in a smaller unit."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = pa.Codec("zstd")
         for data, rows in _blocks(batches):
             words = _words(data)
             start, count, anchor, part = _pieces(words, rows["size"].to_numpy())
@@ -204,7 +202,11 @@ def _repeated(texts: DataFrame, buckets: int) -> DataFrame:
             place, piece = _spread(start, count), np.repeat(np.arange(len(start)), count)
             unit, total, offset = (rows[c].to_numpy() for c in ("unit", "sum", "offset"))
             begin = np.cumsum(rows["size"].to_numpy()) - rows["size"].to_numpy() - offset
-            again = repeats(words, place, unit[part[piece]])
+            order = np.argsort(anchor)
+            met = np.zeros(len(start), bool)
+            met[order] = _several(np.diff(anchor[order], prepend=~anchor[order[:1]]) != 0, unit[part[order]])
+            again = np.zeros(len(place), bool)
+            again[met[piece]] = repeats(words, place[met[piece]], unit[part[piece[met[piece]]]])
             for chosen in (again, ~again):
                 at, of = place[chosen], piece[chosen]
                 if not len(at):
@@ -213,7 +215,8 @@ def _repeated(texts: DataFrame, buckets: int) -> DataFrame:
                 first, length = _runs(apart)
                 own, at, of = part[of[first]], at[first], of[first]
                 bucket = unit[own] % buckets if chosen is again else (anchor[of] % np.uint64(buckets)).astype(np.int64)
-                found = _by_bucket(bucket, units=unit[own], sums=total[own].astype(np.int64), starts=at - begin[own], counts=length)
+                found = _by_bucket(bucket, units=unit[own], sums=total[own].astype(np.uint32), starts=(at - begin[own]).astype(np.uint32),
+                                   counts=length.astype(np.uint32))
                 if chosen is again:
                     yield found.assign(pieces=None)
                 else:
@@ -221,17 +224,20 @@ def _repeated(texts: DataFrame, buckets: int) -> DataFrame:
                     sizes = length[order] + LENGTH - 1
                     text = raw[_spread(at[order], sizes)]
                     cuts = np.cumsum(np.bincount(np.unique(bucket[order], return_inverse=True)[1], sizes)).astype(np.int64)[:-1]
-                    yield found.assign(pieces=[x.tobytes() for x in np.split(text, cuts)])
+                    yield found.assign(pieces=[pack.compress(x.tobytes(), asbytes=True) for x in np.split(text, cuts)])
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         settled, met = group[group["pieces"].isna()], group[group["pieces"].notna()]
-        columns = {"unit": "units", "sum": "sums", "start": "starts", "count": "counts"}
-        done = pd.DataFrame({name: _joined(settled[c], np.int64) for name, c in columns.items()})
-        unit, total, start, count = (_joined(met[c], np.int64) for c in columns.values())
+        read = lambda rows: [_joined(rows["units"], np.int64), *(_joined(rows[c], np.uint32).astype(np.int64) for c in ("sums", "starts", "counts"))]
+        done = pd.DataFrame(dict(zip(("unit", "sum", "start", "count"), read(settled))))
+        unit, total, start, count = read(met)
         sizes = count + LENGTH - 1
         begin, piece = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(count)), count)
         place = _spread(begin, count)
-        again = np.flatnonzero(repeats(_words(b"".join(met["pieces"])), place, unit[piece]))
+        pack = pa.Codec("zstd")
+        sized = [int(np.frombuffer(c, np.uint32).sum()) + len(c) // 4 * (LENGTH - 1) for c in met["counts"]]
+        text = b"".join(pack.decompress(x, n, asbytes=True) for x, n in zip(met["pieces"], sized))
+        again = np.flatnonzero(repeats(_words(text), place, unit[piece]))
         if not len(again):
             return done
         first, length = _runs((np.diff(again) != 1) | (np.diff(piece[again]) != 0))
