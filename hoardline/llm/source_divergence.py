@@ -26,6 +26,8 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Different terms that a task counts before it passes the counts on.
 TERMS_HELD = 500_000
+#: Terms of a language that a task compares all its sources on.
+TASK_TERMS = 10_000
 #: Terms and sources in one matrix product; each source has at most one column for each term.
 BLOCK_TERMS, BLOCK_SOURCES = 64, 32
 #: Letters of ASCII in lower case, spaces for its other characters; bytes of all other characters stay.
@@ -132,7 +134,6 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     lower case.  Nulls count as empty strings; a source alone in its language has no pairs,
     and one without terms still has distances.  Other columns are not read.
     """
-    spark = docs.sparkSession
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((text, "text"), (lang, "lang"), (source, "source"))])
     terms = kept_terms(docs)
     used = terms.select("lang", "term", F.inline("counts"))
@@ -142,8 +143,7 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
               .select("lang", "source", (F.coalesce("words", F.lit(0)) + 2 * F.coalesce("terms", F.lit(0))).alias("total"), "terms")
               .checkpoint())
 
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocked = terms.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)))
+    blocked = terms.join(sizes, "lang").withColumn("block", F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / TASK_TERMS))).drop("terms")
     spread = groups.join(blocked.select("lang", F.col("block").alias("at")).distinct(), "lang")
     parts = (blocked.groupBy("lang", "block").cogroup(spread.groupBy("lang", "at")).applyInPandas(
         _distances, "lang string, source string, item string, value bigint"))
