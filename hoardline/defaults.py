@@ -11,6 +11,9 @@ MINUTE_MS = 60_000
 # The as-of instant the runners use by default: 2025-07-01T00:00:00Z.
 REPORT_NOW = 1_751_328_000_000
 
+# The months that the occupancy report covers by default: the year before REPORT_NOW.
+OCCUPANCY_MONTHS = ("2024-07", "2025-06")
+
 # Renewal horizon of the dashboard's "expiring soon" count.
 RENEWAL_HORIZON_MS = 30 * DAY_MS
 # How long a queued image may wait before the queue drops it.

@@ -28,7 +28,7 @@ def approval_replay(api_requests: DataFrame, users: DataFrame, listings: DataFra
     Submit (a manager of the board's company, or staff): draft or rejected becomes
     pending and the note is cleared; other states refuse.  Approve and reject (staff) act
     from any state and stamp the reviewer and time; reject needs a note, cut to 500.  An
-    owner edit (a manager who is not staff, with a valid body) moves approved to pending.
+    edit (a manager, with a valid body) moves approved to pending unless staff made it.
     Every accepted request stamps ``updated_at``.
     """
     reqs = actions(api_requests, users, APPROVAL_ACTIONS)
@@ -47,11 +47,11 @@ def approval_replay(api_requests: DataFrame, users: DataFrame, listings: DataFra
         ((action == "billboard_submit") & ~manager, "forbidden"),
         (action.isin("billboard_approve", "billboard_reject") & ~staff, "forbidden"),
         ((action == "billboard_reject") & (F.col("_note").isNull() | (F.col("_note") == "")), "no_note"),
-        ((action == "billboard_update") & (~manager | staff), "forbidden"),
+        ((action == "billboard_update") & ~manager, "forbidden"),
         ((action == "billboard_update") & listing_problem(v).isNotNull(), "invalid"))
     r = drop_listing_fields(r.withColumn("_refusal", refusal)).drop("v").checkpoint()
     cands = r.where(F.col("_refusal").isNull()).select(
-        "request_id", "billboard_id", "action", "actor_id", "received_at", "_note", "_stored")
+        "request_id", "billboard_id", "action", "actor_id", "received_at", "_note", "_stored", "actor_role")
     is_abs = F.col("action").isin("billboard_approve", "billboard_reject")
     set_to = F.when(F.col("action") == "billboard_approve", F.lit("approved")).when(
         F.col("action") == "billboard_reject", F.lit("rejected"))
@@ -61,7 +61,7 @@ def approval_replay(api_requests: DataFrame, users: DataFrame, listings: DataFra
     by_seg = (Window.partitionBy("billboard_id", "_seg").orderBy("request_id")
               .rowsBetween(Window.unboundedPreceding, 0))
     submits = F.sum((F.col("action") == "billboard_submit").cast("int")).over(by_seg)
-    edits = F.sum((F.col("action") == "billboard_update").cast("int")).over(by_seg)
+    edits = F.sum(((F.col("action") == "billboard_update") & ~is_staff(F.col("actor_role"))).cast("int")).over(by_seg)
     cands = cands.withColumn("_submits", submits).withColumn("_edits", edits)
     from_draft = F.col("_s0").isin("draft", "rejected")
     accepted = (is_abs | (F.col("action") == "billboard_update")
@@ -149,12 +149,12 @@ c AS (
     CASE WHEN (c.action = 'billboard_submit' AND c.manager AND s.approval_state IN ('draft', 'rejected'))
               OR (c.action = 'billboard_approve' AND c.staff)
               OR (c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '')
-              OR (c.action = 'billboard_update' AND c.manager AND NOT c.staff AND c.valid) THEN c.received_at
+              OR (c.action = 'billboard_update' AND c.manager AND c.valid) THEN c.received_at
          ELSE s.updated_at END,
     s.touched OR (c.action = 'billboard_submit' AND c.manager AND s.approval_state IN ('draft', 'rejected'))
               OR (c.action = 'billboard_approve' AND c.staff)
               OR (c.action = 'billboard_reject' AND c.staff AND coalesce(c.note, '') <> '')
-              OR (c.action = 'billboard_update' AND c.manager AND NOT c.staff AND c.valid)
+              OR (c.action = 'billboard_update' AND c.manager AND c.valid)
   FROM s JOIN c ON c.board = s.board AND c.rn = s.rn + 1
 )
 SELECT board AS billboard_id, approval_state, rejection_note, reviewed_by, reviewed_at, updated_at

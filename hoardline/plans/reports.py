@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoardline.defaults import REPORT_NOW
-from hoardline.operators import access, advertisers, audit, catalog, inventory, platform, traffic
+from hoardline.defaults import OCCUPANCY_MONTHS, REPORT_NOW
+from hoardline.operators import access, advertisers, audit, catalog, inventory, market, platform, traffic
 from hoardline.sources import load
 
 
@@ -34,6 +34,15 @@ def segment_shares(spark: SparkSession, root: str) -> DataFrame:
     return inventory.segment_shares(load(spark, root, "billboards"))
 
 
+def price_comparables(spark: SparkSession, root: str, radius_km: float = market.COMPARABLE_RADIUS_KM) -> DataFrame:
+    return market.price_comparables(load(spark, root, "billboards"), radius_km)
+
+
+def occupancy_by_month(spark: SparkSession, root: str, first: str = OCCUPANCY_MONTHS[0],
+                       last: str = OCCUPANCY_MONTHS[1]) -> DataFrame:
+    return market.occupancy_by_month(load(spark, root, "bookings"), load(spark, root, "billboards"), first, last)
+
+
 # Platform counts and the admin overview.
 
 def users_by_role(spark: SparkSession, root: str) -> DataFrame:

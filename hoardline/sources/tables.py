@@ -63,6 +63,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("attempt_id", L), ("at", L), ("user_id", S), ("email", S), ("kind", S), ("ok", B),
         ("challenge_id", S), ("challenge_issued_at", L), ("ip", S), ("user_agent", S),
     ),
+    "bookings": _schema(
+        ("booking_id", L), ("billboard_id", S), ("customer_id", S), ("start_at", L), ("end_at", L),
+        ("price", L), ("created_at", L),
+    ),
 }
 
 

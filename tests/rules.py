@@ -255,9 +255,9 @@ def approval_replay(root, valid_ids):
             b["approval_state"], b["rejection_note"] = "rejected", note
             b["reviewed_by"], b["reviewed_at"] = r["actor_id"], r["received_at"]
         else:
-            if not manager or staff or r["request_id"] not in valid_ids:
+            if not manager or r["request_id"] not in valid_ids:
                 continue
-            if b["approval_state"] == "approved":
+            if b["approval_state"] == "approved" and not staff:
                 b["approval_state"] = "pending"
         b["updated_at"] = r["received_at"]
         touched.add(b["id"])

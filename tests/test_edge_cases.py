@@ -73,6 +73,18 @@ def test_session_ends_at_first_logout_in_its_span(spark):
             {"attempt_id": 6, "at": 60, "user_id": "u3", "kind": "password", "ok": True}]
     out = {r.session_id: r.ended_at for r in activity.session_ledger(attempts(spark, rows)).collect()}
     assert out == {1: 100, 3: None, 6: None}
+    expired = lambda now: {r.token for r in activity.expire_sessions(
+        activity.session_ledger(attempts(spark, rows)), activity.challenges(attempts(spark, rows), activity.mfa_outcomes(
+            attempts(spark, rows))), now).where("expired").collect()}
+    assert expired(100) == {"1"} and expired(99 + 7 * DAY_MS) == {"1", "6"}
+
+
+def test_a_session_logged_out_later_is_still_live(spark):
+    rows = [{"attempt_id": 1, "at": 100, "user_id": "u1", "kind": "password", "ok": True},
+            {"attempt_id": 2, "at": 500, "user_id": "u1", "kind": "logout"}]
+    ledger = activity.session_ledger(attempts(spark, rows))
+    settled = activity.challenges(attempts(spark, rows), activity.mfa_outcomes(attempts(spark, rows)))
+    assert [activity.expire_sessions(ledger, settled, now).first()["expired"] for now in (499, 500)] == [False, True]
 
 
 def test_expiring_soon_has_no_lower_bound_and_revenue_ignores_approval(spark):
