@@ -87,6 +87,38 @@ TENANT_ACTIONS = ["billboard_update", "billboard_submit", "billboard_delete", "b
 COMPANY_ACTIONS = ["billboard_create", "customer_create"]
 
 
+def with_target(reqs: DataFrame, v: str = "v") -> DataFrame:
+    """Add ``target_table`` and ``target_id``: the row that a request acts on, NULL for those that make one."""
+    key, table = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for action, (name, of) in ACTION_TARGETS.items():
+        key = F.when(F.col("action") == action, B.text(F.col(v), name)).otherwise(key)
+        table = F.when(F.col("action") == action, F.lit(of)).otherwise(table)
+    return reqs.withColumn("target_id", key).withColumn("target_table", table)
+
+
+def mfa_restricted(role: Column, mfa: Column) -> Column:
+    """Whether the role has to use a second factor and the account has none."""
+    return F.coalesce(role.isin(MANAGER_ROLES) & (mfa == 0), F.lit(False))
+
+
+def authorization_reason() -> Column:
+    """Why a request is denied, else NULL, from its actor's and its target's columns."""
+    role_ok = F.lit(False)
+    for action, roles in ACTION_ROLES.items():
+        allowed = F.col("actor_known").isNotNull() if roles is None else F.coalesce(F.col("actor_role").isin(roles), F.lit(False))
+        role_ok = F.when(F.col("action") == action, allowed).otherwise(role_ok)
+    register = F.col("action") == "register"
+    staff = F.coalesce(F.col("actor_role").isin(STAFF_ROLES), F.lit(False))
+    tenant_ok = staff | F.coalesce((F.col("actor_company") == F.col("target_company")), F.lit(False))
+    return first_reason(
+        (~register & F.col("actor_known").isNull(), "unknown_actor"),
+        (~register & mfa_restricted(F.col("actor_role"), F.col("actor_mfa")), "mfa_required"),
+        (~register & ~role_ok, "role"),
+        (F.col("target_table").isNotNull() & F.col("target_found").isNull(), "not_found"),
+        (F.col("action").isin(TENANT_ACTIONS) & ~tenant_ok, "tenant"),
+        (F.col("action").isin(COMPANY_ACTIONS) & ~F.coalesce(F.col("actor_company") != "", F.lit(False)), "tenant"))
+
+
 def request_authorization(api_requests: DataFrame, users: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Every write request once, allowed or denied with the first reason.
 
@@ -99,13 +131,7 @@ def request_authorization(api_requests: DataFrame, users: DataFrame, tables: dic
     actors = users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"),
                           F.col("company_id").alias("actor_company"), F.col("mfa_enabled").alias("actor_mfa"),
                           F.lit(True).alias("actor_known"))
-    r = reqs.join(actors, "actor_id", "left")
-    target_key = F.lit(None).cast("string")
-    target_table = F.lit(None).cast("string")
-    for action, (key, table) in ACTION_TARGETS.items():
-        target_key = F.when(F.col("action") == action, B.text(F.col("v"), key)).otherwise(target_key)
-        target_table = F.when(F.col("action") == action, F.lit(table)).otherwise(target_table)
-    r = r.withColumn("target_id", target_key).withColumn("target_table", target_table)
+    r = with_target(reqs.join(actors, "actor_id", "left"))
     owners = []
     for table, company_col in (("billboards", "company_id"), ("advertisers", "company_id"),
                                ("billboard_formats", None), ("users", None)):
@@ -117,21 +143,7 @@ def request_authorization(api_requests: DataFrame, users: DataFrame, tables: dic
     for o in owners[1:]:
         targets = targets.unionByName(o)
     r = r.join(targets, ["target_table", "target_id"], "left")
-    role_ok = F.lit(False)
-    for action, roles in ACTION_ROLES.items():
-        allowed = F.col("actor_known").isNotNull() if roles is None else F.coalesce(F.col("actor_role").isin(roles), F.lit(False))
-        role_ok = F.when(F.col("action") == action, allowed).otherwise(role_ok)
-    register = F.col("action") == "register"
-    restricted = F.coalesce(F.col("actor_role").isin(MANAGER_ROLES) & (F.col("actor_mfa") == 0), F.lit(False))
-    staff = F.coalesce(F.col("actor_role").isin(STAFF_ROLES), F.lit(False))
-    tenant_ok = staff | F.coalesce((F.col("actor_company") == F.col("target_company")), F.lit(False))
-    reason = first_reason(
-        (~register & F.col("actor_known").isNull(), "unknown_actor"),
-        (~register & restricted, "mfa_required"),
-        (~register & ~role_ok, "role"),
-        (F.col("target_table").isNotNull() & F.col("target_found").isNull(), "not_found"),
-        (F.col("action").isin(TENANT_ACTIONS) & ~tenant_ok, "tenant"),
-        (F.col("action").isin(COMPANY_ACTIONS) & ~F.coalesce(F.col("actor_company") != "", F.lit(False)), "tenant"))
+    reason = authorization_reason()
     return r.select("request_id", "received_at", "actor_id", "action", "target_id", reason.isNull().alias("allowed"),
                     reason.alias("reason"))
 

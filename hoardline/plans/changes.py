@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoardline.defaults import REPORT_NOW
-from hoardline.operators import accounts, approvals, backfill, changes, listings, requests
+from hoardline.operators import accounts, approvals, backfill, changes, listings, replay, requests
 from hoardline.session import ensure_checkpoint_dir
 from hoardline.sources import load, load_all
 
@@ -41,6 +41,7 @@ def outputs(spark: SparkSession, root: str, job: str, **params) -> dict[str, Dat
         "approval_replay": lambda: approvals.approval_replay(api, users, t["billboards"]),
         "listing_intake": lambda: listings.listing_intake(api, users),
         "listing_updates": lambda: listings.listing_updates(api, users, t["billboards"]),
+        "request_log_replay": lambda: replay.request_log_replay(api, t),
         "legacy_upgrade": lambda: backfill.legacy_upgrade(t["billboards"]),
         "company_backfill": lambda: backfill.company_backfill(users, t["billboards"], t["companies"],
                                                               params.get("now", REPORT_NOW)),
@@ -104,6 +105,10 @@ def listing_updates(spark: SparkSession, root: str) -> DataFrame:
     return outputs(spark, root, "listing_updates")["result"]
 
 
+def request_log_replay(spark: SparkSession, root: str) -> DataFrame:
+    return outputs(spark, root, "request_log_replay")["result"]
+
+
 def legacy_upgrade(spark: SparkSession, root: str) -> DataFrame:
     return outputs(spark, root, "legacy_upgrade")["result"]
 
