@@ -14,6 +14,7 @@ Rows that the log itself makes get new ids, which no request of the same log can
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -36,15 +37,15 @@ _NEW_IDS = {"billboard_create": "BB-", "customer_create": "CUST-", "company_crea
 
 def _read(api_requests: DataFrame) -> DataFrame:
     """Each request once, with what the rules read from its body; the body itself stays behind."""
-    v = F.col("v")
-    fmt = B.Member.of(v, "formatId")
-    r = with_target(api_requests.dropDuplicates(["request_id"]).withColumn("v", B.parse(F.col("body"))))
-    return r.select(
-        "request_id", "received_at", "actor_id", "action", "target_table", "target_id", B.text(v, "role").alias("new_role"),
-        F.coalesce(form_trim(B.text(v, "note")) != "", F.lit(False)).alias("has_note"),
-        B.truthy(v, "verified").alias("verified"), B.blank(v, "customerId").alias("clears"), B.text(v, "customerId").alias("customer_id"),
-        F.when(~fmt.falsy(), fmt.spelled()).alias("format_id"),
-        F.coalesce(form_trim(B.text(v, "email")), form_trim(B.text(v, "name"))).alias("label"))
+    once = api_requests.dropDuplicates(["request_id"]).withColumn("v", B.parse(F.col("body")))
+    r = B.with_members(once, "v", ["id", "billboardId", "userId", "role", "note", "verified", "customerId", "formatId", "email", "name"])
+    m = B.projected
+    return with_target(r, lambda key: m(key).text()).select(
+        "request_id", "received_at", "actor_id", "action", "target_table", "target_id", m("role").text().alias("new_role"),
+        F.coalesce(form_trim(m("note").text()) != "", F.lit(False)).alias("has_note"), m("verified").truthy().alias("verified"),
+        m("customerId").blank().alias("clears"), m("customerId").text().alias("customer_id"),
+        F.when(~m("formatId").falsy(), m("formatId").spelled()).alias("format_id"),
+        F.coalesce(form_trim(m("email").text()), form_trim(m("name").text())).alias("label"))
 
 
 def _with_actor(reqs: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _claimed(allowed: DataFrame, trusted: DataFrame, users: DataFrame, gone_user
         made.select("request_id", F.lit(None).cast("string"), "name"))
     holders = users.join(gone_users, "id", "left").groupBy(F.lower("email").alias("email")).agg(
         F.max(F.coalesce("died", F.lit((1 << 63) - 1))).alias("held_until"))
-    free = (asked.join(holders, "email", "left").where("held_until is null or held_until < request_id")
+    free = (asked.checkpoint().join(holders, "email", "left").where("held_until is null or held_until < request_id")
             .join(companies.select("name").distinct(), "name", "left_anti"))
     return settle_claims(free.select("request_id", "email", "name"), "request_id", ["email", "name"]).where("accepted").select("request_id")
 
@@ -155,13 +156,23 @@ def _states(r: DataFrame, stored: DataFrame) -> DataFrame:
                     ((action != "billboard_submit") | (waiting & (F.col("_submits") == 1))).alias("fits"))
 
 
-def request_log_replay(api_requests: DataFrame, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every request's outcome, and all tables as the accepted ones leave them.
+@dataclass
+class Decisions:
+    """What became of the requests, and which rows went by when."""
+
+    #: ``request_id``, ``action``, ``reason`` and ``approval_state`` of every request.
+    result: DataFrame
+    accepted: DataFrame
+    events: DataFrame
+    gone_users: DataFrame
+    dead: DataFrame
+
 
-    ``reason`` is why a request is denied on the tables as they then stand, 'rule' where its
-    content or the present state refuses it, or NULL; ``approval_state`` is that of the board
-    after a board request.  The tables, and the ``audit`` events in request order, belong
-    together: write them as one set.
+def decide_requests(api_requests: DataFrame, t: dict[str, DataFrame]) -> Decisions:
+    """Settle every request on the tables as they stand at its time.
+
+    ``reason`` is why a request is denied, 'rule' where its content or the present state
+    refuses it, or NULL; ``approval_state`` is that of the board after a board request.
     """
     users, companies = t["users"], t["companies"]
     reqs = _read(api_requests).checkpoint()
@@ -180,7 +191,7 @@ def request_log_replay(api_requests: DataFrame, t: dict[str, DataFrame]) -> dict
     late = (F.col("request_id") > F.col("cut")) & (F.col("denied").isNull() | (F.col("denied") == "tenant"))
     r = r.withColumn("denied", F.when(late, F.lit("not_found")).otherwise(F.col("denied")))
 
-    allowed = api_requests.join(r.where("denied is null").select("request_id"), "request_id", "left_semi").select(api_requests.columns)
+    allowed = api_requests.join(r.where("denied is null").select("request_id"), "request_id", "left_semi").select(api_requests.columns).checkpoint()
     # Rights are settled above; the jobs of the single actions only judge and apply the content.
     trusted = users.withColumn("role", F.lit("superuser"))
     passed = (changes.advertiser_changes(allowed, trusted, t["advertisers"])["result"].where("outcome = 'ok'").select("request_id")
@@ -196,10 +207,20 @@ def request_log_replay(api_requests: DataFrame, t: dict[str, DataFrame]) -> dict
     r = r.withColumn("reason", F.coalesce("denied", F.when(refused, F.lit("rule")))).checkpoint()
     gone = F.coalesce(F.least("went", "cut") <= F.col("request_id"), F.lit(False))
     state = F.when((F.col("action") == "billboard_create") & F.col("reason").isNull(), F.lit("draft")).when(~gone, F.col("approval_state"))
-    accepted = r.where("reason is null")
-    log = api_requests.join(accepted.select("request_id"), "request_id", "left_semi").select(api_requests.columns)
-    return ({"result": r.select("request_id", "action", "reason", state.alias("approval_state")), "audit": _audit(accepted)}
-            | _new_accounts(log, t, trusted, events, gone_users) | _new_inventory(log, t, trusted, accepted, dead, gone_users))
+    return Decisions(r.select("request_id", "action", "reason", state.alias("approval_state")), r.where("reason is null"), events,
+                     gone_users, dead)
+
+
+def request_log_replay(api_requests: DataFrame, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every request's outcome, and all tables as the accepted requests leave them.
+
+    The tables, and the ``audit`` events in request order, belong together: write them as one set.
+    """
+    d = decide_requests(api_requests, t)
+    log = api_requests.join(d.accepted.select("request_id"), "request_id", "left_semi").select(api_requests.columns).checkpoint()
+    trusted = t["users"].withColumn("role", F.lit("superuser"))
+    return ({"result": d.result, "audit": _audit(d.accepted)} | _new_accounts(log, t, trusted, d.events, d.gone_users)
+            | _new_inventory(log, t, trusted, d.accepted, d.dead, d.gone_users))
 
 
 def _judged(r: DataFrame, rows: DataFrame, dead: DataFrame, companies: DataFrame) -> DataFrame:

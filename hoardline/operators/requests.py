@@ -6,6 +6,8 @@ per request id.  Every change job reads the log through ``actions``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,11 +89,14 @@ TENANT_ACTIONS = ["billboard_update", "billboard_submit", "billboard_delete", "b
 COMPANY_ACTIONS = ["billboard_create", "customer_create"]
 
 
-def with_target(reqs: DataFrame, v: str = "v") -> DataFrame:
-    """Add ``target_table`` and ``target_id``: the row that a request acts on, NULL for those that make one."""
+def with_target(reqs: DataFrame, text: Callable[[str], Column] = lambda key: B.text(F.col("v"), key)) -> DataFrame:
+    """Add ``target_table`` and ``target_id``: the row that a request acts on, NULL for those that make one.
+
+    ``text`` reads a text member of the body.
+    """
     key, table = F.lit(None).cast("string"), F.lit(None).cast("string")
     for action, (name, of) in ACTION_TARGETS.items():
-        key = F.when(F.col("action") == action, B.text(F.col(v), name)).otherwise(key)
+        key = F.when(F.col("action") == action, text(name)).otherwise(key)
         table = F.when(F.col("action") == action, F.lit(of)).otherwise(table)
     return reqs.withColumn("target_id", key).withColumn("target_table", table)
 

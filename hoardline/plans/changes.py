@@ -106,7 +106,8 @@ def listing_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_log_replay(spark: SparkSession, root: str) -> DataFrame:
-    return outputs(spark, root, "request_log_replay")["result"]
+    ensure_checkpoint_dir(spark)
+    return replay.decide_requests(load(spark, root, "api_requests"), load_all(spark, root, replay.TABLES)).result
 
 
 def legacy_upgrade(spark: SparkSession, root: str) -> DataFrame:
