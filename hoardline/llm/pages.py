@@ -71,7 +71,9 @@ LABELLED_BLOCKS = """
 
 # Elements whose content is never text of the page.  A head is not among them: its end tag may
 # be missing, and all that it can hold is silent or void.
-_SILENT = "script style noscript template svg iframe object canvas title textarea select math".split()
+# Raw ones reach to the end of the page when they are left open; the others then hold ordinary content.
+_RAW = "script style noscript iframe title textarea".split()
+_SILENT = "template svg object canvas select math".split()
 # Elements that hold page furniture, apart from a header inside the article.
 _FURNITURE = set("nav header footer aside form button dialog menu fieldset".split())
 # Words in a class, id or role that mark page furniture.
@@ -79,6 +81,9 @@ _MARKS = set("""ad ads advert adverts advertisement advertising banner breadcrum
 cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice notices popup promo
 promoted related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar
 widget complementary contentinfo alert discussion reactions""".split())
+# With these, the marks name a part of the page even where an id usually names a chapter of the text.
+_PARTS = set("""area bar block box button buttons container content count field group icon icons inner item items link
+links list outer panel post posts section slot stories story thread top bottom unit wrap wrapper articles""".split())
 # Furniture that can hold articles or long texts other than the page's own.
 _APART = set("nav header footer aside button dialog menu".split())
 _APART_MARKS = set("""ad ads advert adverts advertisement advertising comment comments consent cookie cookies discussion
@@ -91,10 +96,13 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _ITEMS = set("p li dt dd tr td th option".split())
 
 _TAG = re.compile(
-    r"<!--(?:.*?-->|.*\Z)|<(?P<silent>" + "|".join(_SILENT) + r")(?=[\s/>])(?:.*?</(?P=silent)\s*>|.*\Z)"
+    r"<!--(?:.*?-->|.*\Z)|<(?P<raw>" + "|".join(_RAW) + r")(?=[\s/>])(?:.*?</(?P=raw)\s*>|.*\Z)"
+    r"|<(?:svg|math)(?:\s(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)?(?<=/)>|<(?P<silent>" + "|".join(_SILENT) + r")(?=[\s/>]).*?</(?P=silent)\s*>"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.I | re.S)
 _MARKED = re.compile(r"""(?:\A|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_ID = re.compile(r"""(?:\A|(?<=\s))id\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _HIDDEN = re.compile(r"(?:\A|\s)hidden(?:\s|=|/|\Z)|display\s*:\s*none", re.I)
 
 
@@ -102,6 +110,13 @@ def _marks(attrs: str) -> set[str]:
     return {w for value in _MARKED.findall(attrs) for w in re.split(r"[^a-z]+", value.lower())}
 
 
+def _names_text(name: str, attrs: str, in_article: bool) -> bool:
+    """Whether an id only names a piece of the text, such as a chapter on related work or search methods."""
+    found = _ID.search(attrs)
+    words = set(re.split(r"[^a-z]+", found[1].lower())) - {""} if found else set()
+    return bool(words) and (name in _HEADINGS or in_article and not words <= _MARKS | _PARTS)
+
+
 def _is_furniture(name: str, attrs: str, in_article: bool) -> bool:
     if name in _FURNITURE and not (name == "header" and in_article):
         return True
@@ -109,7 +124,8 @@ def _is_furniture(name: str, attrs: str, in_article: bool) -> bool:
         return False
     if name in ("head", "body", "html", "main", "article"):
         return False
-    return not _marks(attrs).isdisjoint(_MARKS) or bool(_HIDDEN.search(attrs))
+    named = _ID.sub(" ", attrs) if _names_text(name, attrs, in_article) else attrs
+    return not _marks(named).isdisjoint(_MARKS) or bool(_HIDDEN.search(attrs))
 
 
 def _wrappers(blocks: list[tuple[str, int, int, tuple[int, ...], int]], articles: list[tuple[tuple[int, ...], bool]],
