@@ -64,9 +64,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with their toxicity label, without those held out; of several labels the highest counts."""
-    labels = read_table(spark, root, "labels").where(~held_out("doc_id") & F.col("toxic").isNotNull())
-    return docs.select("doc_id", "text").join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    """Documents with their toxicity label, without those held out; of several labels the highest counts.
+
+    About as many labels as the model learns from are picked first, so that they can be
+    broadcast and no text is shuffled.
+    """
+    labels = (read_table(spark, root, "labels").where(~held_out("doc_id") & F.col("toxic").isNotNull())
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    return docs.select("doc_id", "text").join(F.broadcast(toxicity.pick_labels(labels, "doc_id")), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

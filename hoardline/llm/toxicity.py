@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled rows that the model is fitted on at most, picked by a checksum of their key.
@@ -112,6 +112,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 0.5)
     return w
 
 
+def _draw(key: str) -> Column:
+    """A fixed random number for each key."""
+    return F.crc32(F.concat(F.lit("t"), F.col(key).cast("string")))
+
+
+def pick_labels(rows: DataFrame, key: str, most: int = MOST_LABELLED) -> DataFrame:
+    """About ``most`` of the rows at most, taken by a checksum of their key."""
+    n = rows.count()
+    return rows.where(_draw(key) < int((1 << 32) * most / n)) if n > most else rows
+
+
 def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
                  exceptions: tuple[str, ...] = EXCEPTIONS, most: int = MOST_LABELLED) -> ToxicityModel:
     """Learn the word list from two thirds of the labelled texts and the scale from the rest.
@@ -119,13 +130,8 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", t
     Rows with a null label or text are left out.  At most ``most`` rows are used, taken by a
     checksum of their key.  Without toxic examples the list is empty and every score is low.
     """
-    rows = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).select(
-        F.crc32(F.concat(F.lit("t"), F.col(key).cast("string"))).alias("pick"), F.col(text).alias("body"),
-        (F.col(toxic) > 0).cast("int").alias("toxic"))
-    n = rows.count()
-    if n > most:
-        rows = rows.where(F.col("pick") < int((1 << 32) * most / n))
-    rows = rows.withColumn("part", F.col("pick") % 3).drop("pick").checkpoint()
+    rows = pick_labels(labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()), key, most)
+    rows = rows.select(F.col(text).alias("body"), (F.col(toxic) > 0).cast("int").alias("toxic"), (_draw(key) % 3).alias("part")).checkpoint()
     by_label = {r["toxic"]: r["n"] for r in rows.where("part < 2").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     odds = F.log((F.col("toxic") + 0.3) / (by_label.get(1, 0) + 1)) - F.log((F.col("clean") + 0.3) / (by_label.get(0, 0) + 1))
     listed = (rows.where("part < 2").mapInPandas(_count_words, "word string, clean bigint, toxic bigint")
