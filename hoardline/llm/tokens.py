@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Encoded words in each of a worker's two memories, the recent and the older one.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 300_000
 #: New words go to the tokenizer together, this many to a text.
 WORDS_A_TEXT = 2000
 #: Stands between new words in such a text; chunks that hold it are encoded alone.
