@@ -7,10 +7,12 @@ probability equal to their weighted Jaccard similarity.  The work is one pass ov
 shingles plus about ``k log k`` darts, however many coordinates there are.
 
 Signatures are cut into bands; texts that agree in a band are candidates.  No bucket is
-expanded into pairs while it still holds one group: texts are first compared with a pivot
-of their buckets and the links found merge them into classes.  Only texts of different
-classes that share a bucket are then paired, where a short sketch of the signature leaves
-a link possible.  A link always rests on the exact similarity of the two texts.
+expanded into pairs: its texts are first compared with a pivot, the one that meets most
+others, and the links found merge them into classes.  Texts whose buckets still hold
+several classes are then joined on their rarest shingles.  Similar texts differ in few
+shingles, so they share one among the rarest; two edits of one text, each too far from the
+other, mostly have only their own edits there and never meet.  A link always rests on the
+exact similarity of the two texts.
 """
 
 from __future__ import annotations
@@ -32,9 +34,10 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, 36 bands of 7 coordinates miss one pair in 5,000.
 BANDS, BAND_ROWS = 36, 7
 COORDINATES = BANDS * BAND_ROWS
-#: Two bits of every coordinate make a sketch of eight longs; its estimate falls this far short in one case of 11,000.
-SKETCH_LONGS = 8
-SKETCH_SLACK = 0.12
+#: Similar texts share at least this part of the sum of their numbers of shingles.
+SHARED = SIMILARITY / (1 + SIMILARITY)
+#: Texts are joined by classes of size, each reaching this many times as far as the one before.
+SIZE_STEP = 1.05
 #: Times that texts are compared with pivots before the rest is paired, and pivots tried each time.
 PIVOT_PASSES, PIVOTS_TRIED = 3, 4
 #: Pairs of texts sent to Python at once.
@@ -103,17 +106,16 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return key.astype(np.int64)
 
 
-def _sketch(signature: np.ndarray) -> np.ndarray:
-    bits = np.zeros((SKETCH_LONGS * 32, 2), np.uint8)
-    bits[:len(signature)] = signature[:, None] >> np.array([0, 1], np.uint32) & 1
-    return np.packbits(bits.ravel(), bitorder="little").view("<i8")
-
-
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [dart_signature(distinct_shingles(words, WORDS)) for words in word_hashes(batch["_text"])]
-        yield pd.DataFrame({"unit": batch["unit"], "copy": batch["copy"], "bands": [_bands(s) for s in found],
-                            "sketch": [_sketch(s) for s in found]})
+        yield pd.DataFrame({"unit": batch["unit"], "copy": batch["copy"], "bands": [_bands(s) for s in found]})
+
+
+def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [distinct_shingles(words, WORDS).view(np.int64) for words in word_hashes(batch["_text"])]
+        yield pd.DataFrame({"unit": batch["unit"], "class": batch["class"], "size": [len(s) for s in found], "shingles": found})
 
 
 def similarity(a: np.ndarray, b: np.ndarray, n: int = WORDS) -> float:
@@ -123,13 +125,41 @@ def similarity(a: np.ndarray, b: np.ndarray, n: int = WORDS) -> float:
     return both / (len(x) + len(y) - both)
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Whether two sketches leave a similarity of ``SIMILARITY`` possible."""
-    differ = F.lit(0)
-    for i in range(SKETCH_LONGS):
-        x = F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])
-        differ = differ + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return differ <= int(COORDINATES * 0.75 * (1 - SIMILARITY + SKETCH_SLACK))
+def _least_shared(a: Column, b: Column) -> Column:
+    """Shingles that two texts with ``a`` and ``b`` shingles share at least if they are similar."""
+    return F.ceil((a + b) * SHARED - 1e-6)
+
+
+def _rare_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``texts`` (``unit``, ``class``, ``_text``) of different classes that can be similar.
+
+    All shingles have one order, from rare to frequent.  Two texts that share ``s`` shingles
+    share one among the first ``size - s + 1`` of each, and ``s`` follows from their sizes.
+    """
+    shingles = (texts.mapInPandas(_shingled, "unit bigint, class bigint, size int, shingles array<bigint>")
+                .select("unit", "class", "size", F.explode("shingles").alias("shingle")).checkpoint())
+    frequent = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    unit = Window.partitionBy("unit")
+    # Shingles of one text only come first in the order; they are counted, not kept.
+    placed = (shingles.join(frequent, "shingle")
+              .withColumn("place", F.col("size") - F.count(F.lit(1)).over(unit) + F.row_number().over(unit.orderBy("texts", "shingle")))
+              .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-6) + 1).drop("texts").checkpoint())
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    size, floor = F.col("size"), F.pow(F.lit(SIZE_STEP), F.col("other")) - 1e-6
+    own = size_class(size)
+    shorter = placed.select("*", own.alias("own"), F.explode(F.sequence(own, size_class(size / SIMILARITY + 1e-6))).alias("other")).where(
+        F.col("place") <= size - _least_shared(size, F.greatest(size, floor)) + 1)
+    longer = placed.select("*", own.alias("own"), F.explode(F.sequence(size_class(size * SIMILARITY - 1e-6), own)).alias("other")).where(
+        F.col("place") <= size - _least_shared(size, floor) + 1)
+    shared = _least_shared(F.col("p.size"), F.col("q.size"))
+    met = shorter.alias("p").join(longer.alias("q"), (
+        (F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.own") == F.col("q.other")) & (F.col("p.other") == F.col("q.own"))
+        & (F.col("p.class") != F.col("q.class")) & (F.struct("p.size", "p.unit") < F.struct("q.size", "q.unit"))
+        & (F.col("p.place") <= F.col("p.size") - shared + 1) & (F.col("q.place") <= F.col("q.size") - shared + 1)))
+    return met.select(F.col("p.unit").alias("a"), F.col("q.unit").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -155,12 +185,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     rows = docs.select(F.col(key).cast("bigint").alias("unit"), F.md5(F.col(text)).alias("copy"), F.col(text).alias("_text"))
     signed = (rows.where(F.col("_text").isNotNull() & F.col("unit").isNotNull())
-              .mapInPandas(_signed, "unit bigint, copy string, bands array<bigint>, sketch array<bigint>").checkpoint())
+              .mapInPandas(_signed, "unit bigint, copy string, bands array<bigint>").checkpoint())
     copies = signed.groupBy("copy").agg(F.min("unit").alias("copy_of"))
-    units = signed.join(copies, "copy").where("unit = copy_of").select("unit", "bands", "sketch").dropDuplicates(["unit"])
+    units = signed.join(copies, "copy").where("unit = copy_of").select("unit", "bands").dropDuplicates(["unit"])
     banded = units.select("unit", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("unit").alias("l"), F.max("unit").alias("h")).where("l <> h").select("band")
-    buckets = banded.join(shared, "band").checkpoint()
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # How often a text meets others tells how near it is to the middle of its group.
+    buckets = banded.join(shared, "band").select("band", "unit", F.sum("n").over(Window.partitionBy("unit")).alias("met")).checkpoint()
     texts = (rows.select("unit", "_text").join(buckets.select("unit").distinct(), "unit", "left_semi")
              .dropDuplicates(["unit"]).checkpoint())
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
@@ -168,13 +199,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     for turn in range(PIVOT_PASSES):
         links = links.union(_linked(_pivot_pairs(placed, turn), texts))
         placed = _open_buckets(_with_class(buckets, links))
-    # A pair that shares several bands is paired in the first of them only.
-    first_shared = F.array_min(F.array_intersect("p.bands", "q.bands")) == F.col("p.band")
-    rest = placed.join(units, "unit")
-    pairs = (rest.alias("p").join(rest.alias("q"), (F.col("p.band") == F.col("q.band")) & (F.col("p.class") < F.col("q.class"))
-                                  & _may_link("p", "q") & first_shared)
-             .select(F.col("p.unit").alias("a"), F.col("q.unit").alias("b")).distinct())
-    classes = connected_components(links.union(_linked(pairs, texts)))
+    still_open = texts.join(placed.select("unit", "class").distinct(), "unit")
+    classes = connected_components(links.union(_linked(_rare_pairs(still_open), texts)))
     placed = copies.join(classes, F.col("copy_of") == F.col("node"), "left").select(
         "copy", "copy_of", F.coalesce("component", "copy_of").alias("class_id"))
     return (docs.select(key, F.md5(F.col(text)).alias("copy")).join(placed, "copy", "left")
@@ -185,7 +211,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 def _with_class(buckets: DataFrame, links: DataFrame) -> DataFrame:
     classes = connected_components(links)
     return buckets.join(classes, F.col("unit") == F.col("node"), "left").select(
-        "band", "unit", F.coalesce("component", "unit").alias("class")).checkpoint()
+        "band", "unit", "met", F.coalesce("component", "unit").alias("class")).checkpoint()
 
 
 def _open_buckets(placed: DataFrame) -> DataFrame:
@@ -197,9 +223,12 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
 def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
     """For each text the pivots of another class that it shares most buckets with.
 
-    A bucket's pivots are a text of its first and one of its last class, others in each turn.
+    A bucket's pivot is first the text that meets most others, then a text of its first and
+    one of its last class, others in each turn.
     """
     drawn = F.struct("class", F.xxhash64("unit", F.lit(turn)).alias("draw"), "unit")
+    if turn == 0:
+        drawn = F.struct((-F.col("met")).alias("draw"), "class", "unit")
     ends = placed.groupBy("band").agg(F.min(drawn).alias("l"), F.max(drawn).alias("h"))
     met = placed.join(ends, "band").select("unit", F.when(F.col("class") == F.col("l.class"), F.col("h")).otherwise(
         F.col("l")).alias("pivot"), "class").where(F.col("pivot.class") != F.col("class"))

@@ -1,4 +1,3 @@
-import math
 import random
 
 import numpy as np
@@ -67,14 +66,29 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
-def test_sketches_lose_fewer_links_than_bands(spark):
-    n = near_duplicates.COORDINATES
-    plain = near_duplicates._sketch(np.zeros(n, np.uint32)).tolist()
-    pairs = [(k, plain, near_duplicates._sketch((np.arange(n) < k).astype(np.uint32)).tolist()) for k in range(n + 1)]
-    table = spark.createDataFrame(pairs, "k int, x array<bigint>, y array<bigint>").select(
-        "k", F.struct(F.col("x").alias("sketch")).alias("p"), F.struct(F.col("y").alias("sketch")).alias("q"))
-    most = table.where(near_duplicates._may_link("p", "q")).agg(F.max("k")).first()[0]
-    # Two texts at the least similarity differ in a fifth of the coordinates, and three in four of these show in two bits.
-    differ = 0.75 * (1 - near_duplicates.SIMILARITY)
-    lost = sum(math.comb(n, k) * differ ** k * (1 - differ) ** (n - k) for k in range(most + 1, n + 1))
-    assert lost < (1 - near_duplicates.SIMILARITY ** near_duplicates.BAND_ROWS) ** near_duplicates.BANDS
+def near_copies(rng: random.Random, count: int) -> list[tuple[int, int, str]]:
+    """Edits of one text, up to seven words each; those similar to it are one class, the others alone."""
+    text = words(rng, 150)
+    texts = [text] + [edited(rng, text, rng.randrange(8)) for _ in range(count)]
+    hashed = list(word_hashes(texts))
+    return [(i, 0 if near_duplicates.similarity(hashed[0], h) >= 0.8 else i, t) for i, (h, t) in enumerate(zip(hashed, texts))]
+
+
+def test_rare_shingles_join_all_similar_texts(spark):
+    rng = random.Random(5)
+    base = [words(rng, n) for n in (4, 5, 6, 12, 60, 61, 200)]
+    texts = [edited(rng, rng.choice(base), rng.choice([0, 1, 2, 3])) + rng.choice(["", " one two", " " + words(rng, 9)])
+             for _ in range(150)]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "unit bigint, class bigint, _text string")
+    met = {(min(r), max(r)) for r in near_duplicates._rare_pairs(rows).collect()}
+    hashed = list(word_hashes(texts))
+    similar = {(i, j) for j in range(len(texts)) for i in range(j) if near_duplicates.similarity(hashed[i], hashed[j]) >= 0.8}
+    assert len(similar) > 100 and similar <= met
+
+
+def test_pairs_grow_with_a_group_of_near_copies_not_with_its_square(spark):
+    counts = []
+    for count in (300, 600, 1200):
+        rows = spark.createDataFrame(near_copies(random.Random(6), count), "unit bigint, class bigint, _text string")
+        counts.append(near_duplicates._rare_pairs(rows).count())
+    assert counts[2] < 1200 and counts[2] <= 3 * max(counts[1], 100)
