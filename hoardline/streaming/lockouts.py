@@ -4,9 +4,9 @@ Attempts can arrive long after attempts made later, yet an account's outcomes de
 the order of its attempts.  Each account's state therefore holds its failure count, its
 lock and the attempts not yet settled; an attempt is settled, in time order, once the
 event-time watermark has passed it, and its outcome is emitted exactly once.  The state
-never times out while failures are counted.  When the source is exhausted,
-``settle_remaining`` replays the attempts still waiting from each account's last emitted
-state, so the union equals the batch replay.
+is never dropped for inactivity.  At the end of a finite log a closing row, which belongs
+to no account, moves the watermark past every attempt, so the same state settles those
+still waiting and the outcomes equal the batch replay.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from hoardline.operators.activity import LOCKOUT_SCHEMA, LockoutState, login_lockouts_from, password_attempts
+from hoardline.operators.activity import LOCKOUT_SCHEMA, LockoutState, password_attempts
 from hoardline.sources.tables import SCHEMAS
 from hoardline.streaming.common import batch_writer, file_stream, read_batches, run_available
 
@@ -32,9 +32,14 @@ OUTCOME_FIELDS = StructType([
 ])
 # Default allowance for late attempts: a year, longer than any lateness in the log.
 DEFAULT_LATENESS = "366 days"
+#: Time of the closing row: the start of the year 2200 (Arrow to pandas ends in 2262).
+END_OF_TIME = 7_258_118_400_000
+CLOSING_SCHEMA = "user_id string, at long, attempt_id long, ok boolean"
 
 
 def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if key[0] is None:  # the closing row
+        return
     if state.exists:
         failures, lock, waiting = state.get
         waiting = json.loads(waiting)
@@ -60,36 +65,34 @@ def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     yield out.astype({"attempt_id": "int64", "at": "int64", "failures": "int32", "locked_until": "Int64"})
 
 
-def lockout_stream(attempts: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The stateful step over a stream of sign-in attempts."""
-    pw = password_attempts(attempts).withColumn("at_ts", F.timestamp_millis("at")).withWatermark("at_ts", lateness)
-    return pw.groupBy("user_id").applyInPandasWithState(_settle, LOCKOUT_SCHEMA, STATE_SCHEMA, "append",
-                                                        GroupStateTimeout.EventTimeTimeout)
-
-
-def settle_remaining(attempts: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Outcomes of the attempts the stream has not settled, replayed from each account's
-    last emitted state."""
-    start = emitted.groupBy("user_id").agg(
-        F.max_by(F.struct("failures", "locked_until"), F.struct("at", "attempt_id")).alias("s")).select(
-        "user_id", F.col("s.failures").alias("start_failures"), F.col("s.locked_until").alias("start_lock"))
-    waiting = attempts.join(emitted.select("attempt_id"), "attempt_id", "left_anti")
-    return login_lockouts_from(waiting, start)
+def lockout_stream(attempts: DataFrame, closing: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The stateful step over a stream of sign-in attempts and one of closing rows."""
+    columns = ["user_id", "at", "attempt_id", "ok"]
+    rows = password_attempts(attempts).select(columns).union(closing.select(columns))
+    return (rows.withColumn("at_ts", F.timestamp_millis("at")).withWatermark("at_ts", lateness).groupBy("user_id")
+            .applyInPandasWithState(_settle, LOCKOUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def run_lockout_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                        files_per_batch: int | None = None, lateness: str = DEFAULT_LATENESS,
                        settle: bool = True) -> DataFrame:
-    """Consume the attempts available under ``source``; with ``settle``, also settle the
-    waiting ones, as at the end of a finite log."""
-    schema = SCHEMAS["auth_attempts"]
-    stream = lockout_stream(file_stream(spark, source, schema, files_per_batch), lateness)
-    run_available(stream.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint)
-    emitted = read_batches(spark, sink, OUTCOME_FIELDS).drop("batch_id")
-    if not settle:
-        return emitted
-    everything = spark.read.schema(schema).parquet(source)
-    return emitted.unionByName(settle_remaining(everything, emitted))
-
-
-__all__ = ["run_lockout_stream", "lockout_stream", "settle_remaining"]
+    """Consume the attempts available under ``source`` and return all outcomes so far.
+
+    With ``settle`` the log ends here: attempts still waiting are settled too, and none may follow.
+    """
+    ends = f"{sink.rstrip('/')}-closing"
+    spark.createDataFrame([], CLOSING_SCHEMA).write.mode("ignore").parquet(ends)
+
+    def run() -> None:
+        stream = lockout_stream(file_stream(spark, source, SCHEMAS["auth_attempts"], files_per_batch),
+                                spark.readStream.schema(CLOSING_SCHEMA).parquet(ends), lateness)
+        run_available(stream.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint)
+
+    run()
+    if settle:
+        spark.createDataFrame([(None, END_OF_TIME, None, None)], CLOSING_SCHEMA).write.mode("append").parquet(ends)
+        run()
+    return read_batches(spark, sink, OUTCOME_FIELDS).drop("batch_id")
+
+
+__all__ = ["run_lockout_stream", "lockout_stream"]
