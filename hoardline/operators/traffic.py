@@ -8,6 +8,7 @@ windows without a limit are avoided.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -201,6 +202,12 @@ def peak_hours(raw: Column) -> Column:
     return F.when(parsed.isNull() | (F.size(parsed) <= 0), default).otherwise(parsed)
 
 
+def local_time(at: Column, offset_minutes: int) -> tuple[Column, Column]:
+    """Hour of the day and minute of the hour at a place ``offset_minutes`` ahead of UTC."""
+    local = at + F.lit(offset_minutes * MINUTE_MS)
+    return F.floor(local / 3_600_000) % 24, F.floor(local / MINUTE_MS) % 60
+
+
 def sampling_plan(listings: DataFrame, start: int, end: int, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
     """Approved boards due for a map capture at each 15-minute tick in [start, end).
 
@@ -214,9 +221,7 @@ def sampling_plan(listings: DataFrame, start: int, end: int, offset_minutes: int
     if first >= end:
         return boards.where(F.lit(False)).select(F.lit(0).cast("bigint").alias("tick"), "billboard_id", "lat", "lng")
     ticks = boards.select("*", F.explode(F.sequence(F.lit(first), F.lit(end - 1), F.lit(TICK_MS))).alias("tick"))
-    local = F.col("tick") + F.lit(offset_minutes * MINUTE_MS)
-    hour = F.floor(local / 3_600_000) % 24
-    minute = F.floor(local / MINUTE_MS) % 60
+    hour, minute = local_time(F.col("tick"), offset_minutes)
     due = F.array_contains(F.col("_peaks"), hour.cast("double")) | (minute == 0)
     return ticks.where(due).select(F.col("tick").cast("bigint").alias("tick"), "billboard_id", "lat", "lng")
 
@@ -237,18 +242,48 @@ def sampling_coverage(listings: DataFrame, classified: DataFrame, start: int, en
                       offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
     """Per approved board and local day: captures the plan wants, and how many were queued, blocked or missed.
 
-    ``classified`` are captures with ``usable`` and ``block_rule``.  Retries are reduced to
-    one row per board and tick before they meet the plan.
+    ``classified`` are captures with ``usable`` and ``block_rule``.  The plan repeats daily, so
+    the captures it wants are counted per board and hour of day and expanded to days, never
+    to ticks; only ticks that have captures are looked up in it one by one.
     """
-    ticks = (classified.where((F.col("tick_at") >= start) & (F.col("tick_at") < end))
-             .groupBy("billboard_id", F.col("tick_at").alias("tick"))
-             .agg(F.max("usable").alias("usable"), F.max(F.col("block_rule").isNotNull()).alias("blocked")))
-    wanted = sampling_plan(listings, start, end, offset_minutes).join(ticks, ["billboard_id", "tick"], "left")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor((F.col("tick") + offset_minutes * MINUTE_MS) / 86_400_000).cast("int"))
+    first, offset = -(-start // TICK_MS) * TICK_MS, offset_minutes * MINUTE_MS
+    first_day, last_day = (first + offset) // DAY_MS, (end - 1 + offset) // DAY_MS
+    # An id on several rows is due once for each of them, as in the plan.
+    boards = (listings.where(F.col("approval_state") == "approved")
+              .select(F.col("id").alias("billboard_id"), peak_hours(F.col("peak_hours")).alias("_peaks"))
+              .groupBy("billboard_id").agg(F.count(F.lit(1)).alias("_hourly"), F.array(
+                  *[F.count_if(F.array_contains("_peaks", F.lit(float(h)))) for h in range(24)]).alias("_peak")))
+
+    def wanted_on(day: int) -> Column:
+        begin = max(first, -(-(day * DAY_MS - offset) // TICK_MS) * TICK_MS)
+        local = [tick + offset for tick in range(begin, min(end, (day + 1) * DAY_MS - offset), TICK_MS)]
+        between = Counter(at // 3_600_000 % 24 for at in local if at // MINUTE_MS % 60)
+        return sum((F.col("_peak")[hour] * n for hour, n in between.items()), F.col("_hourly") * (len(local) - between.total()))
+
+    hour, minute = local_time(F.col("tick_at"), offset_minutes)
+    due = F.coalesce(F.when(minute == 0, F.col("_hourly")).otherwise(F.get("_peak", hour.cast("int"))), F.lit(0))
     usable, blocked = F.coalesce("usable", F.lit(False)), F.coalesce("blocked", F.lit(False))
-    return wanted.groupBy("billboard_id", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("wanted"), F.count_if(usable).alias("queued"), F.count_if(~usable & blocked).alias("blocked"),
-        F.count_if(~usable & ~blocked).alias("missed"))
+    captured = (classified.where((F.col("tick_at") >= first) & (F.col("tick_at") < end) & (F.col("tick_at") % TICK_MS == 0))
+                .groupBy("billboard_id", "tick_at")
+                .agg(F.max("usable").alias("usable"), F.max(F.col("block_rule").isNotNull()).alias("blocked"))
+                .join(boards, "billboard_id")
+                .groupBy("billboard_id", F.floor((F.col("tick_at") + offset) / DAY_MS).alias("day"))
+                .agg(F.sum(F.when(usable, due).otherwise(0)).alias("queued"),
+                     F.sum(F.when(~usable & blocked, due).otherwise(0)).alias("blocked"))
+                .groupBy("billboard_id").agg(F.collect_list(F.struct("day", "queued", "blocked")).alias("_captured")))
+    none = F.lit(0).cast("bigint")
+    others = F.array_except(F.sequence(F.lit(first_day).cast("bigint"), F.lit(last_day).cast("bigint")),
+                            F.coalesce("_captured.day", F.array().cast("array<bigint>")))
+    others = F.transform(others, lambda day: F.struct(day.alias("day"), none.alias("queued"), none.alias("blocked")))
+    empty = F.array().cast("array<struct<day:bigint,queued:bigint,blocked:bigint>>")
+    days = (boards.join(captured, "billboard_id", "left")
+            .select("billboard_id", wanted_on(first_day).alias("_first"), wanted_on(first_day + 1).alias("_whole"),
+                    wanted_on(last_day).alias("_last"), F.concat(F.coalesce("_captured", empty), others).alias("_days"))
+            .select("billboard_id", "_first", "_whole", "_last", F.explode("_days").alias("_on")))
+    wanted = F.when(F.col("_on.day") == first_day, F.col("_first")).when(F.col("_on.day") == last_day, F.col("_last")).otherwise(F.col("_whole"))
+    return (days.select("billboard_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_on.day").cast("int")).alias("day"),
+                        wanted.alias("wanted"), "_on.queued", "_on.blocked")
+            .where(F.col("wanted") > 0).withColumn("missed", F.col("wanted") - F.col("queued") - F.col("blocked")))
 
 
 CONGESTION_BY_HOUR_SQL = """
