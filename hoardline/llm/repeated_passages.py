@@ -4,7 +4,7 @@ Sorting every suffix of a large collection in one place is out of the question,
 meet by what they begin with.  The smallest hash among the short strings inside a passage is
 its anchor; equal passages have equal anchors, and neighbouring suffixes mostly share one and
 travel together as a piece.  First only anchors travel, to tell which occur in several
-documents.  Then the pieces around those are sorted: by whole machine words to a shallow depth,
+documents with the same bytes on one side, as they do in every repeated passage.  Then the pieces around those are sorted: by whole machine words to a shallow depth,
 and the groups that still agree by blind tries, which look only at the bytes where a group
 branches.  Equal neighbours in this order are the repeats.  Every task first sorts the suffixes
 that it holds itself and passes on one of each, so thousands of copies stay cheap.
@@ -41,15 +41,46 @@ def _words(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) + LENGTH + 8, ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
-def _anchors(words: np.ndarray) -> np.ndarray:
-    """For the passage that begins at each place the smallest hash of the strings inside it."""
-    least = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:])
+def _slide(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The value that ``choose`` prefers among those of the strings inside a passage, from every place on."""
     size, width = 1, LENGTH - ANCHOR + 1
     while size < width:
         step = min(size, width - size)
-        least = np.minimum(least[:-step], least[step:])
+        values = choose(values[:-step], values[step:])
         size += step
-    return least
+    return values
+
+
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of the strings that anchors are chosen from, one for each place."""
+    return mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:])
+
+
+def _anchors(words: np.ndarray) -> np.ndarray:
+    """For the passage that begins at each place the smallest hash of the strings inside it."""
+    return _slide(np.minimum, _hashes(words))
+
+
+def _surroundings(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of an anchor in a passage that it stands for, as a key, and the part it lies in.
+
+    A key holds 32 bits of the anchor and 16 each for the anchor with the bytes before and
+    after it.  A passage has room for half of its other bytes on one side at least, so equal
+    passages agree in the first or in the second of these.
+    """
+    side, ends = (LENGTH - ANCHOR) // 2, np.cumsum(sizes)
+    hashes = _hashes(words)
+    least = _slide(np.minimum, hashes)[:ends[-1]]
+    least[_spread(ends - LENGTH + 1, np.full(len(ends), LENGTH - 1))] = 0  # would run into the next part
+    most = _slide(np.maximum, np.concatenate([np.zeros(LENGTH - ANCHOR, np.uint64), least]))
+    place = np.flatnonzero(hashes[:ends[-1]] == most)
+
+    def around(start: np.ndarray) -> np.ndarray:
+        found = hashes[start] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[start + side]
+        return mix(found) >> np.uint64(48)
+
+    anchor = hashes[place] >> np.uint64(32) << np.uint64(32)
+    return anchor | around(np.maximum(place - side, 0)) << np.uint64(16) | around(place), np.searchsorted(ends, place, "right")
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -160,34 +191,48 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _twice(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order, found = np.argsort(values), np.zeros(len(values), bool)
+    equal = np.concatenate([[False], values[order[1:]] == values[order[:-1]], [False]])
+    found[order] = equal[1:] | equal[:-1] if len(values) else False
+    return found
+
+
 def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """``unit`` and the ``anchors`` in it that other units may have too, as 32-bit numbers."""
+    """``unit`` and the ``anchors`` of passages in it that other units may have too, as 32-bit numbers."""
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = pa.Codec("zstd")
         for data, rows in _blocks(batches):
-            _, _, anchor, part = _pieces(_words(data), rows["size"].to_numpy())
+            key, part = _surroundings(_words(data), rows["size"].to_numpy())
             unit = rows["unit"].to_numpy()[part]
-            order = np.lexsort((unit, anchor))
-            anchor, unit = anchor[order], unit[order]
-            new = np.ones(len(anchor), bool)
-            new[1:] = anchor[1:] != anchor[:-1]
-            # Anchors of several units in this block are known to be shared; one unit of each goes on to meet other blocks.
+            order = np.lexsort((unit, key))
+            key, unit = key[order], unit[order]
+            new = np.ones(len(key), bool)
+            new[1:] = key[1:] != key[:-1]
+            # Keys of several units in this block are known to be shared; one unit of each goes on to meet other blocks.
             known = _several(new, unit)
-            for chosen, bucket in ((new, anchor % np.uint64(buckets)), (known, unit % buckets)):
-                yield _by_bucket(bucket[chosen].astype(np.int64), units=unit[chosen],
-                                 anchors=(anchor[chosen] >> np.uint64(32)).astype(np.uint32)).assign(known=chosen is known)
+            yield _by_bucket(unit[known] % buckets, units=unit[known], keys=(key[known] >> np.uint64(32)).astype(np.uint32)).assign(known=True)
+            order = np.flatnonzero(new)[np.argsort(unit[new], kind="stable")]
+            key, unit = key[order], unit[order]
+            found = _by_bucket((key >> np.uint64(32)).astype(np.int64) % buckets, units=unit, keys=key)
+            # Steps between sorted units are small numbers, which pack well.
+            steps = [np.diff(np.frombuffer(u, np.int64), prepend=0).tobytes() for u in found["units"]]
+            yield found.assign(units=[pack.compress(x, asbytes=True) for x in steps], known=False)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
+        pack = pa.Codec("zstd")
         known, met = group[group["known"]], group[~group["known"]]
-        anchor, unit = _joined(met["anchors"], np.uint32), _joined(met["units"], np.int64)
-        order = np.argsort(anchor, kind="stable")
-        equal = np.diff(anchor[order].astype(np.int64), prepend=-1, append=-1) == 0
-        order = order[equal[1:] | equal[:-1]]
-        return pd.DataFrame({"unit": np.concatenate([unit[order], _joined(known["units"], np.int64)]),
-                             "anchor": np.concatenate([anchor[order], _joined(known["anchors"], np.uint32)]).view(np.int32)})
-
-    return (texts.mapInPandas(anchors, "bucket bigint, units binary, anchors binary, known boolean")
+        steps = [np.frombuffer(pack.decompress(u, len(k), asbytes=True), np.int64) for u, k in zip(met["units"], met["keys"])]
+        key, unit = _joined(met["keys"], np.uint64), np.concatenate([np.zeros(0, np.int64), *map(np.cumsum, steps)])
+        shared = _twice(key >> np.uint64(16)) | _twice(key & np.uint64(0xFFFFFFFF0000FFFF))
+        return pd.DataFrame({
+            "unit": np.concatenate([unit[shared], _joined(known["units"], np.int64)]),
+            "anchor": np.concatenate([(key[shared] >> np.uint64(32)).astype(np.uint32), _joined(known["keys"], np.uint32)]).view(np.int32)})
+
+    return (texts.mapInPandas(anchors, "bucket bigint, units binary, keys binary, known boolean")
             .groupBy("bucket").applyInPandas(meet, "unit bigint, anchor int")
-            .groupBy("unit").agg(F.collect_list("anchor").alias("anchors")))
+            .groupBy("unit").agg(F.collect_set("anchor").alias("anchors")))
 
 
 def _repeated(texts: DataFrame, buckets: int) -> DataFrame:
@@ -197,7 +242,9 @@ def _repeated(texts: DataFrame, buckets: int) -> DataFrame:
         for data, rows in _blocks(batches):
             words = _words(data)
             start, count, anchor, part = _pieces(words, rows["size"].to_numpy())
-            shared = np.isin((anchor >> np.uint64(32)).astype(np.uint32), np.concatenate(rows["anchors"]).astype(np.int32).view(np.uint32))
+            own = np.repeat(np.arange(len(rows)), [len(a) for a in rows["anchors"]]) << 32
+            own |= np.concatenate(rows["anchors"].to_list()).astype(np.int32).view(np.uint32)
+            shared = np.isin(part << 32 | (anchor >> np.uint64(32)).astype(np.int64), own)
             start, count, anchor, part = start[shared], count[shared], anchor[shared], part[shared]
             place, piece = _spread(start, count), np.repeat(np.arange(len(start)), count)
             unit, total, offset = (rows[c].to_numpy() for c in ("unit", "sum", "offset"))

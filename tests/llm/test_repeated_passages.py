@@ -61,6 +61,15 @@ def test_passages_that_part_late_are_told_apart():
     assert found.tolist() == [any(p == q and v < u for q, v in zip(pieces, units)) for p, u in zip(pieces, units)]
 
 
+def test_common_phrases_alone_make_no_candidates(spark):
+    rng = random.Random(5)
+    texts = [" ".join(words(rng, 12, "w") + " a common phrase " for _ in range(4)) for _ in range(40)]
+    texts = spark.createDataFrame(list(enumerate(texts)), "unit bigint, text string")
+    assert repeated_passages._shared_anchors(texts.repartition(3), 4).count() == 0
+    again = texts.union(texts.where("unit = 3").selectExpr("unit + 100", "text")).repartition(3)
+    assert sorted(r["unit"] for r in repeated_passages._shared_anchors(again, 4).collect()) == [3, 103]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     text = docs.where("doc_id = 4").first()["text"]
