@@ -6,8 +6,8 @@ close to an item are candidates, if their text holds enough words of its answer;
 counts when the item's words appear in order in the text around it (longest common
 subsequence) together with its answer.
 
-Document frequencies come from the whole collection.  The space itself is fitted on a
-bounded sample of passages and all items; every text is then searched.
+Document frequencies and the space itself come from all passages of the collection and all
+items; every text is then searched.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,8 @@ from hoardline.llm.shingles import word_hashes
 TERMS, DIMENSIONS, OVERSAMPLING = 1 << 14, 64, 8
 #: A passage is two steps of this many words; neighbouring passages share one.
 STEP = 16
-#: Documents whose passages the space is fitted on, about this many in all.
-FIT_DOCUMENTS = 1500
-FIT_TASKS = 4
+#: Tasks add up their parts of the fit in groups of this many terms.
+FIT_TERMS = 16
 #: Passages are checked whose cosine with an item is at least this part of what a whole copy among other words gives.
 CLOSENESS = 0.15
 #: Share of an item's words found in order, and of the words of its answer found at all.
@@ -37,8 +37,8 @@ LEAST_COMMON, LEAST_ANSWER = 0.6, 0.6
 ANSWER_SHARE = 0.25
 #: Items are sent to all tasks, so a larger benchmark has to be searched in parts.
 MOST_ITEMS = 50_000
-#: Passages projected at once.
-_CHUNK = 1024
+#: Passages projected at once, and multiplied at once for the fit, where few stay in a core's cache.
+_CHUNK, _FIT_CHUNK = 1024, 64
 #: Words of answers are looked up in a table of this many places.
 _ANSWER_PLACES = 1 << 22
 
@@ -81,38 +81,58 @@ def term_weights(texts: DataFrame) -> np.ndarray:
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 0.1
 
 
+def _passages(texts: list[np.ndarray]) -> np.ndarray:
+    """The terms of neighbouring passages of all texts, one passage a row, padded with ``TERMS``."""
+    sizes = np.array([-(-len(t) // (2 * STEP)) * 2 * STEP for t in texts], np.int64)
+    rows = np.full(sizes.sum(), TERMS, np.int32)
+    for start, terms in zip(np.cumsum(sizes) - sizes, texts):
+        rows[start:start + len(terms)] = terms
+    return rows.reshape(-1, 2 * STEP)
+
+
 def fit_space(texts: DataFrame, items: list[np.ndarray], idf: np.ndarray, seed: int = 3) -> LatentSpace:
     """Randomised SVD of the weighted passages of ``texts`` and ``items`` (word hashes).
 
-    Each task multiplies its passages with the same random matrix and returns two small
-    products, whose size does not depend on the number of passages.
+    Each task multiplies its passages with the same random matrix and back with themselves;
+    the size of that product does not depend on the number of passages.
     """
     width = DIMENSIONS + OVERSAMPLING
-
-    def products(passages: list[np.ndarray], gram: np.ndarray, back: np.ndarray) -> None:
-        test = np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
-        for terms in passages:
-            own, times = np.unique(terms, return_counts=True)
-            weight = (idf[own] * times).astype(np.float32)
-            weight /= np.linalg.norm(weight)
-            y = weight @ test[own]
-            gram += np.outer(y, y)
-            back[own] += weight[:, None] * y
-
-    def passages_of(terms: np.ndarray) -> list[np.ndarray]:
-        return [terms[i:i + 2 * STEP] for i in range(0, len(terms), 2 * STEP)]
+    weights = np.append(idf, 0).astype(np.float32)
+
+    def random_matrix() -> np.ndarray:
+        return np.vstack([np.random.default_rng(seed).standard_normal((TERMS, width), np.float32), np.zeros((1, width), np.float32)])
+
+    def add_products(passages: np.ndarray, test: np.ndarray, back: np.ndarray) -> None:
+        for i in range(0, len(passages), _FIT_CHUNK):
+            terms = passages[i:i + _FIT_CHUNK]
+            weight = weights[terms]
+            times = (terms[:, :, None] == terms[:, None, :]).view(np.int8).sum(axis=2, dtype=np.int8)
+            weight /= np.sqrt((weight ** 2 * times).sum(axis=1, keepdims=True))
+            y = (weight[:, None] @ test[terms])[:, 0]
+            order = np.argsort(terms, axis=None, kind="stable")
+            own = terms.ravel()[order]
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            back[own[first]] += np.add.reduceat(y[order // terms.shape[1]] * weight.ravel()[order, None], first)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram, back = np.zeros((width, width)), np.zeros((TERMS, width), np.float32)
+        test, back = random_matrix(), np.zeros((TERMS + 1, width))
         for batch in batches:
-            products([p for words in word_hashes(batch["_text"], bare=True) for p in passages_of(_terms(words))], gram, back)
-        yield pd.DataFrame({"gram": [gram.tobytes()], "back": [back.tobytes()]})
-
-    gram, back = np.zeros((width, width)), np.zeros((TERMS, width), np.float32)
-    products([p for i in items for p in passages_of(_terms(i))], gram, back)
-    for row in texts.repartition(FIT_TASKS).mapInPandas(project, "gram binary, back binary").toLocalIterator():
-        gram = gram + np.frombuffer(row["gram"]).reshape(width, width)
-        back = back + np.frombuffer(row["back"], np.float32).reshape(TERMS, width)
+            add_products(_passages([_terms(words) for words in word_hashes(batch["_text"], bare=True)]), test, back)
+        parts = back[:TERMS].astype(np.float32).reshape(-1, FIT_TERMS * width)
+        yield pd.DataFrame({"part": np.arange(len(parts)), "task": TaskContext.get().partitionId(), "back": [p.tobytes() for p in parts]})
+
+    def add_up(group: pd.DataFrame) -> pd.DataFrame:
+        # In the order of the tasks, so that reruns give the same sums.
+        total = sum(np.frombuffer(b, np.float32).astype(float) for b in group.sort_values("task")["back"])
+        return pd.DataFrame({"part": group["part"][:1], "back": [total.astype(np.float32).tobytes()]})
+
+    test, back = random_matrix(), np.zeros((TERMS + 1, width))
+    add_products(_passages([_terms(i) for i in items]), test, back)
+    for row in (texts.mapInPandas(project, "part int, task int, back binary")
+                .groupBy("part").applyInPandas(add_up, "part int, back binary").collect()):
+        back[row["part"] * FIT_TERMS:(row["part"] + 1) * FIT_TERMS] += np.frombuffer(row["back"], np.float32).reshape(FIT_TERMS, width)
+    back = back[:TERMS]
+    gram = test[:TERMS].T.astype(float) @ back
     values, vectors = np.linalg.eigh(gram)
     kept = values > values.max(initial=0) * 1e-9
     if not kept.any():
@@ -158,9 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     if not known:
         return docs.sparkSession.createDataFrame([], f"`{key}` {kind}, `{item}` {item_kind}, common double, at bigint")
     idf = term_weights(texts.select("_text"))
-    rows = texts.count()
-    sample = texts.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * min(1.0, FIT_DOCUMENTS / max(rows, 1))))
-    space = fit_space(sample.select("_text"), [k[1] for k in known], idf)
+    space = fit_space(texts.select("_text"), [k[1] for k in known], idf)
     names = [k[0] for k in known]
     words = [k[1] for k in known]
     answers = [np.unique(a) if len(a) else

@@ -274,6 +274,15 @@ def test_the_space_is_fitted_without_narrowing_the_scan(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 9
 
 
+def test_the_space_is_fitted_on_all_texts(spark, monkeypatch):
+    fit, fitted = decontamination.fit_space, []
+    monkeypatch.setattr(decontamination, "fit_space", lambda texts, *more: fitted.append(texts.count()) or fit(texts, *more))
+    texts = documents(spark, [words(random.Random(i), 12) for i in range(5000)])
+    benchmark = spark.createDataFrame([(1, words(random.Random(7), 12))], "item_id bigint, text string")
+    assert [r["doc_id"] for r in decontamination.find_leaks(texts, benchmark).collect()] == [7]
+    assert fitted == [5000]
+
+
 def test_common_words_in_order_match_the_table():
     rng = random.Random(1)
     for _ in range(50):
