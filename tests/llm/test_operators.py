@@ -283,6 +283,17 @@ def test_the_space_is_fitted_on_all_texts(spark, monkeypatch):
     assert fitted == [5000]
 
 
+def test_texts_are_dropped_by_a_space_fitted_on_all_of_them(spark, monkeypatch):
+    fit, fitted = decontamination.fit_space, []
+    monkeypatch.setattr(decontamination, "fit_space", lambda texts, *more: fitted.append(texts.count()) or fit(texts, *more))
+    texts = documents(spark, [words(random.Random(i), 12) for i in range(3000)])
+    benchmark = spark.createDataFrame([(1, words(random.Random(7), 12))], "item_id bigint, text string")
+    kept = decontamination.drop_leaks(texts, benchmark)
+    assert kept.columns == texts.columns
+    assert {r["doc_id"] for r in kept.select("doc_id").collect()} == set(range(3000)) - {7}
+    assert fitted == [3000]
+
+
 def test_common_words_in_order_match_the_table():
     rng = random.Random(1)
     for _ in range(50):
