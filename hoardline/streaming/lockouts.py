@@ -1,10 +1,11 @@
 """The lockout replay over sign-in attempts arriving as a stream.
 
 Attempts can arrive long after attempts made later, yet an account's outcomes depend on
-the order of its attempts.  Each account's state therefore holds its failure count, its
+the order of its attempts.  The state therefore holds each account's failure count, its
 lock and the attempts not yet settled; an attempt is settled, in time order, once the
-event-time watermark has passed it, and its outcome is emitted exactly once.  The state
-is never dropped for inactivity.  At the end of a finite log a closing row, which belongs
+event-time watermark has passed it, and its outcome is emitted exactly once.  A failure
+count or lock is never dropped for inactivity.  Accounts share their state in groups, since
+every call for a piece of state costs far more than the few attempts of one account.  At the end of a finite log a closing row, which belongs
 to no account, moves the watermark past every attempt, so the same state settles those
 still waiting and the outcomes equal the batch replay.
 """
@@ -12,6 +13,7 @@ still waiting and the outcomes equal the batch replay.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,7 +26,9 @@ from hoardline.operators.activity import LOCKOUT_SCHEMA, LockoutState, password_
 from hoardline.sources.tables import SCHEMAS
 from hoardline.streaming.common import batch_writer, file_stream, read_batches, run_available
 
-STATE_SCHEMA = "failures int, lock long, waiting string"
+STATE_SCHEMA = "accounts string, waiting string"
+#: Accounts are dealt by a hash into this many groups.  Stored state depends on it.
+ACCOUNT_GROUPS = 4096
 OUTCOME_FIELDS = StructType([
     StructField("attempt_id", LongType()), StructField("user_id", StringType()), StructField("at", LongType()),
     StructField("outcome", StringType()), StructField("failures", IntegerType()),
@@ -38,38 +42,38 @@ CLOSING_SCHEMA = "user_id string, at long, attempt_id long, ok boolean"
 
 
 def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if key[0] is None:  # the closing row
-        return
-    if state.exists:
-        failures, lock, waiting = state.get
-        waiting = json.loads(waiting)
-    else:
-        failures, lock, waiting = 0, None, []
+    """Settle the attempts of a group of accounts that the watermark has passed."""
+    accounts, waiting = map(json.loads, state.get) if state.exists else ({}, [])
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            ok = row.ok
-            waiting.append([int(row.at), int(row.attempt_id), None if ok is None or pd.isna(ok) else bool(ok)])
-    watermark = state.getCurrentWatermarkMs()
+        named = pdf[pdf["user_id"].notna()]  # the closing row names no account
+        waiting += map(list, zip(named["at"].tolist(), named["attempt_id"].tolist(), named["user_id"], named["ok"].eq(True).tolist()))
+    if not accounts and not waiting:
+        return
     waiting.sort(key=lambda w: (w[0], w[1]))
-    ready = [w for w in waiting if w[0] < watermark]
-    rest = [w for w in waiting if w[0] >= watermark]
-    s = LockoutState(int(failures or 0), None if lock is None else int(lock))
+    settled = bisect_left(waiting, state.getCurrentWatermarkMs(), key=lambda w: w[0])
     rows = []
-    for at, attempt_id, ok in ready:
-        outcome = s.step(at, ok is True)
-        rows.append((attempt_id, key[0], at, outcome, s.failures, s.lock))
-    state.update((s.failures, s.lock, json.dumps(rest)))
+    for at, attempt_id, user, ok in waiting[:settled]:
+        s = LockoutState(*accounts.pop(user, (0, None)))
+        outcome = s.step(at, ok)
+        rows.append((attempt_id, user, at, outcome, s.failures, s.lock))
+        if s.failures or s.lock is not None:
+            accounts[user] = s.failures, s.lock
+    rest = waiting[settled:]
+    state.update((json.dumps(accounts), json.dumps(rest)))
     if rest:
         state.setTimeoutTimestamp(rest[0][0] + 1)
-    out = pd.DataFrame(rows, columns=["attempt_id", "user_id", "at", "outcome", "failures", "locked_until"])
-    yield out.astype({"attempt_id": "int64", "at": "int64", "failures": "int32", "locked_until": "Int64"})
+    if rows:
+        out = pd.DataFrame(rows, columns=["attempt_id", "user_id", "at", "outcome", "failures", "locked_until"])
+        yield out.astype({"attempt_id": "int64", "at": "int64", "failures": "int32", "locked_until": "Int64"})
 
 
 def lockout_stream(attempts: DataFrame, closing: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """The stateful step over a stream of sign-in attempts and one of closing rows."""
     columns = ["user_id", "at", "attempt_id", "ok"]
     rows = password_attempts(attempts).select(columns).union(closing.select(columns))
-    return (rows.withColumn("at_ts", F.timestamp_millis("at")).withWatermark("at_ts", lateness).groupBy("user_id")
+    group = F.pmod(F.xxhash64("user_id"), F.lit(ACCOUNT_GROUPS))
+    return (rows.withColumn("at_ts", F.timestamp_millis("at")).withWatermark("at_ts", lateness)
+            .withColumn("accounts", group).groupBy("accounts")
             .applyInPandasWithState(_settle, LOCKOUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
 

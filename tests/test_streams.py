@@ -7,6 +7,7 @@ import pytest
 
 from hoardline.defaults import REPORT_NOW
 from hoardline.operators import queue
+from hoardline.operators.activity import login_lockouts
 from hoardline.plans import activity, traffic
 from hoardline.plans import queue as queue_plans
 from hoardline.session import work_dir
@@ -69,6 +70,17 @@ def test_lockout_stream_equals_batch(spark, sf001, folders, lateness, ordered):
         assert first > 0
 
 
+def test_lockout_stream_keeps_accounts_in_groups(spark, folders, monkeypatch):
+    monkeypatch.setattr(lockouts, "ACCOUNT_GROUPS", 3)
+    rows = [(100 * u + i, 1_700_000_000_000 + 60_000 * i, f"u{u}", "password", None if i == 2 else i == u) for u in range(30) for i in range(8)]
+    attempts = spark.createDataFrame(rows, "attempt_id long, at long, user_id string, kind string, ok boolean")
+    attempts.repartition(3).write.mode("append").parquet(folders["source"])
+    ckpt = work_dir(spark, "t-lock-state")
+    got = lockouts.run_lockout_stream(spark, folders["source"], ckpt, work_dir(spark, "t-lock-out"), 1)
+    assert spark_rows(got)[1] == spark_rows(login_lockouts(attempts))[1]
+    assert 1 <= spark.read.format("statestore").load(ckpt).count() <= 3
+
+
 def test_capture_intake_stream_never_queues_twice(spark, sf001, folders):
     staged = _split(sf001, "captures", folders["staged"], 4)
     ckpt, sink = work_dir(spark, "t-intake-state"), work_dir(spark, "t-intake-out")
