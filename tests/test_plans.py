@@ -3,7 +3,9 @@ scans read only the columns they need, and results do not depend on partitioning
 
 import pytest
 
-from hoardline.plans import reports, traffic
+from hoardline.operators import backfill
+from hoardline.plans import changes, reports, traffic
+from hoardline.sources.tables import load
 from tests.compare import spark_rows
 
 REPORTS = ["company_dashboard", "company_detail", "platform_overview", "public_listings", "review_queue",
@@ -38,6 +40,15 @@ def test_dashboard_scan_prunes_columns(spark, sf001):
     assert "image_data" not in plan and "data_sources" not in plan and "description" not in plan
 
 
+def test_constraint_check_counts_keys_in_more_tasks_as_tables_grow(spark, sf001, monkeypatch):
+    want = spark_rows(changes.constraint_check(spark, sf001))
+    monkeypatch.setattr(backfill, "KEYS_A_TASK", 100)
+    found = changes.constraint_check(spark, sf001)
+    tasks = 1 + load(spark, sf001, "traffic_snapshots").count() // 100
+    assert f", {tasks}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(found) == want
+
+
 @pytest.mark.parametrize("name", ["company_dashboard", "review_queue", "traffic_history", "advertiser_suggestions"])
 def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     mod = traffic if name in TRAFFIC else reports
