@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -92,3 +93,19 @@ def test_pairs_grow_with_a_group_of_near_copies_not_with_its_square(spark):
         rows = spark.createDataFrame(near_copies(random.Random(6), count), "unit bigint, class bigint, _text string")
         counts.append(near_duplicates._rare_pairs(rows).count())
     assert counts[2] < 1200 and counts[2] <= 3 * max(counts[1], 100)
+
+
+def test_steps_over_a_small_graph_stay_in_one_partition(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)], "a bigint, b bigint")
+    files = len(list(folder.rglob("part-*")))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert {r["component"] for r in connected_components(links).collect()} == {0}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(list(folder.rglob("part-*"))) - files < 40
