@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def test_remembered_words_encode_like_whole_texts(monkeypatch):
         assert encoder(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    encoder, tokenizer = tokens.word_encoder(queries.tokenizer_path()), Tokenizer.from_file(queries.tokenizer_path())
+    texts = pa.array(["skip", "Été, été! (ÉTÉ)", "", "àß...\nÀß don't", " ", "x" * 50, "été <|endoftext|>."])
+    assert encoder.encode(texts[1:]).to_pylist() == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts[1:].to_pylist()]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
 
