@@ -72,6 +72,10 @@ class WordEncoder:
         starts = split.offsets.to_numpy()
         return pa.ListArray.from_arrays(ids.offsets.take(pa.array(starts - starts[0])), ids.values)
 
+    def remembered(self) -> int:
+        """Words and parts of words whose ids are in memory."""
+        return len(self._known)
+
     def forget(self) -> None:
         """Give back the memory that the words took."""
         self._known.clear()
@@ -157,6 +161,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
                     key: rows.column(key), "part": rows.column("part"), "offset": offset + ends[:-1].astype(np.int64),
                     "n_tokens": np.diff(ends).astype(np.int64), "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))})
                 offset += len(ids)
+        # Workers stay for later jobs, which need the memory.
+        encoder.forget()
 
     ordered = (docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))
                .repartitionByRange(key).sortWithinPartitions(key, "_text")

@@ -64,6 +64,17 @@ def test_texts_encoded_together_keep_their_own_ids():
     assert encoder.encode(texts[1:]).to_pylist() == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts[1:].to_pylist()]
 
 
+def test_workers_give_back_the_memory_of_encoded_words(spark):
+    path, tokenizer = work_dir(spark, "test-tokens"), queries.tokenizer_path()
+    tokens.write_token_files(documents(spark, [words(random.Random(i), 50) for i in range(40)]), path, tokenizer, 2)
+
+    def remembered(batches):
+        for batch in batches:
+            yield batch.assign(id=tokens.word_encoder(tokenizer).remembered())
+
+    assert {r["id"] for r in spark.range(0, 40, 1, 4).mapInPandas(remembered, "id bigint").collect()} == {0}
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
 
